@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wordloom.operators import naive_bayes as nb
 from wordloom.operators.documents import document_term_frequencies, top_k_per_group
 from wordloom.operators.metrics import accuracy, evaluate
+from wordloom.session import materialize
 from wordloom.plans.common import (
     DEFAULT_SEED,
     DEFAULT_TRAIN_FRACTION,
@@ -37,6 +38,24 @@ from wordloom.sources.sinks import (
 SCORE_DECIMALS = 4
 
 
+# Reference SQL (DuckDB) for the split and document-count queries, used by the tests.
+TRAIN_TEST_ASSIGNMENT_SQL = """
+WITH s AS (SELECT string_split(regexp_replace(regexp_replace(path, '/+$', ''), '^/', ''), '/') AS seg
+           FROM corpus_files),
+d AS (SELECT seg[-2] || '/' || seg[-1] AS doc_id, seg[-2] AS label FROM s
+      WHERE seg[3] = 'region' AND len(seg) >= 2),
+h AS (SELECT doc_id, label, ('0x' || substr(md5('42:' || doc_id), 1, 8))::BIGINT AS h FROM d)
+SELECT doc_id, label, h, CASE WHEN h < 0.5 * 4294967296 THEN 'train' ELSE 'test' END AS split FROM h
+"""
+CLASS_DOC_COUNTS_SQL = f"""
+SELECT label, count(*)::BIGINT AS n_docs
+FROM ({TRAIN_TEST_ASSIGNMENT_SQL}) a WHERE split = 'train' GROUP BY label
+"""
+CLASS_PRIORS_SQL = f"""
+SELECT label, n_docs, (n_docs / sum(n_docs) OVER ())::DOUBLE AS prior FROM ({CLASS_DOC_COUNTS_SQL}) c
+"""
+
+
 # ---------------------------------------------------------------------------------------------
 # Split
 # ---------------------------------------------------------------------------------------------
@@ -81,10 +100,6 @@ def _train_docs(spark: SparkSession, tables: str, facet: str = REGION) -> DataFr
     return split_documents(spark, tables, facet).where(F.col("split") == "train")
 
 
-def _test_docs(spark: SparkSession, tables: str, facet: str = REGION) -> DataFrame:
-    return split_documents(spark, tables, facet).where(F.col("split") == "test")
-
-
 def train_model(
     spark: SparkSession,
     tables: str,
@@ -92,8 +107,18 @@ def train_model(
     smoothing: str = "plus_one",
     facet: str = REGION,
 ) -> nb.NaiveBayesModel:
-    """Fit the classifier on the train side of a facet."""
-    return nb.fit(_train_docs(spark, tables, facet), weighting=weighting, smoothing=smoothing)
+    """Fit the classifier on the train side of a facet; the counts are computed once and
+    checkpointed, so every later step reads them instead of re-tokenizing the corpus."""
+    model = nb.fit(_train_docs(spark, tables, facet), weighting=weighting, smoothing=smoothing)
+    return materialize_model(model)
+
+
+def materialize_model(model: nb.NaiveBayesModel) -> nb.NaiveBayesModel:
+    """The same model with both count tables computed once and checkpointed."""
+    return nb.NaiveBayesModel(
+        materialize(model.class_counts), materialize(model.term_counts), model.weighting,
+        model.smoothing, model.tokenizer, model.keys,
+    )
 
 
 def class_doc_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -186,13 +211,17 @@ def discriminative_terms(spark: SparkSession, tables: str, k: int = 20) -> DataF
 
 def document_class_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Score of every test document against every trained class: (doc_id, label, candidate, score)."""
-    scores = nb.score_documents(train_model(spark, tables), _test_docs(spark, tables))
+    docs = split_documents(spark, tables)
+    model = materialize_model(nb.fit(docs.where(F.col("split") == "train")))
+    scores = nb.score_documents(model, docs.where(F.col("split") == "test"))
     return scores.select("doc_id", "label", "candidate", F.round("score", SCORE_DECIMALS).alias("score"))
 
 
 def score_margin_review(spark: SparkSession, tables: str, threshold: float = 1.0) -> DataFrame:
     """Test documents whose winner beats the runner-up by less than ``threshold``."""
-    scores = nb.score_documents(train_model(spark, tables), _test_docs(spark, tables))
+    docs = split_documents(spark, tables)
+    model = materialize_model(nb.fit(docs.where(F.col("split") == "train")))
+    scores = nb.score_documents(model, docs.where(F.col("split") == "test"))
     return nb.top_two(scores).where(F.col("margin") < threshold).select(
         "doc_id", "label", "predicted", "runner_up",
         F.round("margin", SCORE_DECIMALS).alias("margin"),
@@ -341,8 +370,17 @@ def two_class_classification_job(
         classes = tuple(r["label"] for r in top)
     labels = sorted(classes)
     folder = output_folder(spark, "two_class_classification", out)
-    docs = split_documents(spark, tables).where(F.col("label").isin(labels))
-    write_split(docs.select("doc_id", "label", "doc_name", "split", "content"), f"{folder}/split", overwrite)
+    from wordloom.plans.common import corpus_files
+    from wordloom.sources.corpus import facet_documents
+
+    files = facet_documents(corpus_files(spark, tables), REGION).where(F.col("label").isin(labels))
+    h = split_hash("doc_id", DEFAULT_SEED)
+    write_split(
+        files.select(
+            "doc_id", "label", "doc_name", split_side(h, DEFAULT_TRAIN_FRACTION).alias("split"), "content"
+        ),
+        f"{folder}/split", overwrite,
+    )
     _, preds = _classify(spark, tables, "two_class", folder, overwrite, labels=labels)
     positive = labels[0] if labels else None
     write_metrics(evaluate(preds, positive=positive), f"{folder}/metrics", overwrite=overwrite)
@@ -358,9 +396,9 @@ def deduplicated_training_job(
     used. Copies are found by a digest of the body; only the digest and the id are shuffled.
     """
     folder = output_folder(spark, "deduplicated_training", out)
-    docs = split_documents(spark, tables).withColumn("_digest", F.sha2("content", 256))
+    docs = split_documents(spark, tables)
     train = docs.where(F.col("split") == "train")
-    keep = train.groupBy("label", "_digest", "length").agg(F.min("doc_id").alias("doc_id"))
+    keep = train.groupBy("label", "digest").agg(F.min("doc_id").alias("doc_id"))
     train = train.join(keep.select("doc_id"), "doc_id", "left_semi")
     model = nb.fit(train)
     save_model(model, f"{folder}/model", "parquet", overwrite)
@@ -390,7 +428,7 @@ def mode_comparison(spark: SparkSession, tables: str) -> DataFrame:
     test = docs.where(F.col("split") == "test").select("doc_id", "label", "terms")
     results = []
     for weighting in nb.WEIGHTINGS:
-        model = nb.fit(train, weighting=weighting)
+        model = materialize_model(nb.fit(train, weighting=weighting))
         for smoothing in nb.SMOOTHINGS:
             preds = nb.predict(model.with_smoothing(smoothing), test)
             results.append(
@@ -426,11 +464,11 @@ def cross_validation_accuracy(spark: SparkSession, tables: str, folds: int = 5)
     """
     docs = split_documents(spark, tables).withColumn("fold", (F.col("h") % folds).cast("int"))
     per_fold = nb.fit(docs, keys=["fold"])
-    model = nb.NaiveBayesModel(
+    model = materialize_model(nb.NaiveBayesModel(
         _complement_counts(per_fold.class_counts, "n_docs", ["label"], "fold", folds),
         _complement_counts(per_fold.term_counts, "n", ["label", "term"], "fold", folds),
         keys=("fold",),
-    )
+    ))
     preds = nb.predict(model, docs.select("fold", "doc_id", "label", "terms"))
     acc = accuracy(preds, ["fold"])
     all_folds = spark.range(folds).select(F.col("id").cast("int").alias("fold"))
@@ -465,11 +503,11 @@ def learning_curve(spark: SparkSession, tables: str, steps: int = 10) -> DataFra
         )
         return exploded.groupBy("step", *by).agg(F.sum(value).cast("bigint").alias(value))
 
-    model = nb.NaiveBayesModel(
+    model = materialize_model(nb.NaiveBayesModel(
         cumulative(per_band.class_counts, "n_docs", ["label"]),
         cumulative(per_band.term_counts, "n", ["label", "term"]),
         keys=("step",),
-    )
+    ))
     holdout = docs.where(F.col("h") >= F.lit(fractions[-1] * scale)).select("doc_id", "label", "terms")
     test = holdout.select(
         F.explode(F.sequence(F.lit(1), F.lit(steps - 1))).alias("step"), "doc_id", "label", "terms"
@@ -505,7 +543,7 @@ def split_seed_stability(spark: SparkSession, tables: str, seeds: int = 10) -> D
     ).withColumn(
         "split", split_side(split_hash("doc_id", F.col("seed")), DEFAULT_TRAIN_FRACTION)
     )
-    model = nb.fit(seeded.where(F.col("split") == "train"), keys=["seed"])
+    model = materialize_model(nb.fit(seeded.where(F.col("split") == "train"), keys=["seed"]))
     preds = nb.predict(model, seeded.where(F.col("split") == "test"))
     acc = accuracy(preds, ["seed"])
     all_seeds = spark.range(1, seeds + 1).select(F.col("id").cast("int").alias("seed"))

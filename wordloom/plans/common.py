@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.operators.documents import assign_split, spread
-from wordloom.session import run_folder
+from wordloom.session import materialize, run_folder
 from wordloom.sources.corpus import corpus_listing, documents_with_terms, read_table
 
 DEFAULT_SEED = 42
@@ -34,10 +34,16 @@ def split_documents(
     seed: int = DEFAULT_SEED,
     train_fraction: float = DEFAULT_TRAIN_FRACTION,
 ) -> DataFrame:
-    """Tokenized documents of a facet with their seeded split:
-    (doc_id, label, doc_name, path, length, content, terms, h, split)."""
+    """Tokenized documents of a facet with their seeded split, computed once and checkpointed:
+    (doc_id, label, doc_name, length, terms, h, split, digest); ``digest`` identifies the body."""
     docs = documents_with_terms(corpus_files(spark, tables), facet)
-    return assign_split(docs, seed, train_fraction)
+    docs = assign_split(docs, seed, train_fraction).select(
+        "doc_id", "label", "doc_name", "length", "terms", "h", "split",
+        F.concat(F.sha2("content", 256), F.lit(":"), F.octet_length("content").cast("string")).alias(
+            "digest"
+        ),
+    )
+    return materialize(docs)
 
 
 def output_folder(spark: SparkSession, job: str, out: str | None) -> str:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for. Adaptive execution re-plans joins at runtime: it turns a shuffle
 # join into a broadcast join only when the measured side is small, coalesces small shuffle
@@ -51,3 +51,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/wordloom/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage by checkpointing it to the shared checkpoint folder.
+
+    Used where one intermediate table feeds several later steps (tokenized documents read by both
+    training and scoring, a model read by every scoring step): the later steps read the stored
+    copy, and a lost executor does not force recomputation from the raw input.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)
