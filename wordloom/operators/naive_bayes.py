@@ -317,28 +317,34 @@ def score_documents(
         (F.col("c.log_prior") + F.col("_len") * F.col("c.log_u")).alias("part"),
     )
 
-    doc_terms = (
-        docs.select(*keys, F.col(id_col).alias("doc_id"), F.explode(terms_col).alias("term"))
-        .groupBy(*keys, "doc_id", "term")
-        .agg(F.count(F.lit(1)).alias("tf"))
+    # Every term occurrence is joined as it is: summing its weight per (document, class) after the
+    # join equals tf * weight, and skipping a per-document count saves a shuffle of the terms.
+    occurrences = docs.select(
+        *keys,
+        F.col(id_col).alias("doc_id"),
+        F.col(label_col).alias("label"),
+        F.explode(terms_col).alias("term"),
     )
-    seen = doc_terms.join(_term_weights(model, params), keys + ["term"]).select(
+    # The occurrence side grows with the documents and an explode hides its size from the static
+    # planner, so the join is pinned to a shuffled hash join that builds on the per-term model rows
+    # (one row per term); adaptive execution still splits a hot term's partition.
+    weights = _term_weights(model, params).hint("shuffle_hash")
+    seen = occurrences.join(weights, keys + ["term"]).select(
         *keys,
         "doc_id",
-        F.lit(None).cast("string").alias("label"),
+        "label",
         F.explode("classes").alias("cw"),
-        "tf",
     ).select(
         *keys,
         "doc_id",
         "label",
         F.col("cw.candidate").alias("candidate"),
-        (F.col("tf") * F.col("cw.w")).alias("part"),
+        F.col("cw.w").alias("part"),
     )
     return (
         base_rows.unionByName(seen)
-        .groupBy(*keys, "doc_id", "candidate")
-        .agg(F.max("label").alias("label"), F.sum("part").alias("score"))
+        .groupBy(*keys, "doc_id", "label", "candidate")
+        .agg(F.sum("part").alias("score"))
         .select(*keys, "doc_id", "label", "candidate", "score")
     )
 
@@ -350,10 +356,12 @@ def best_class(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     combines partially and a document's rows never need sorting.
     """
     order = F.struct(-F.round("score", TIE_DECIMALS), F.col("candidate"))
-    return scores.groupBy(*keys, "doc_id").agg(
-        F.max("label").alias("label"),
-        F.min_by("candidate", order).alias("predicted"),
-        F.min_by("score", order).alias("score"),
+    best = scores.groupBy(*keys, "doc_id", "label").agg(
+        F.min_by(F.struct("candidate", "score"), order).alias("best")
+    )
+    return best.select(
+        *keys, "doc_id", "label", F.col("best.candidate").alias("predicted"),
+        F.col("best.score").alias("score"),
     )
 
 
@@ -374,8 +382,7 @@ def top_two(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     Returns ``(keys, doc_id, label, predicted, runner_up, margin)``; margin = best - runner-up >= 0.
     """
     key = F.struct(-F.round("score", TIE_DECIMALS), F.col("candidate"))
-    ranked = scores.groupBy(*keys, "doc_id").agg(
-        F.max("label").alias("label"),
+    ranked = scores.groupBy(*keys, "doc_id", "label").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min_by(F.struct("candidate", "score"), key).alias("best"),
         F.min(key).alias("_best_key"),

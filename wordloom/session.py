@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 # partitions and splits skewed ones, so hot terms and labels do not pile up in one task.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    # Broadcast joins only from sizes measured at runtime, never from static estimates, which
+    # undercount exploded rows.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
@@ -54,14 +58,15 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage by checkpointing it to the shared checkpoint folder.
+    """Compute ``df`` once, store it as a Parquet table below the checkpoint root and read it back.
 
     Used where one intermediate table feeds several later steps (tokenized documents read by both
-    training and scoring, a model read by every scoring step): the later steps read the stored
-    copy, and a lost executor does not force recomputation from the raw input.
+    training and scoring, a model read by every scoring step, the input of a sorted write, whose
+    range boundaries come from a sampling pass): the later steps read the stored copy, which cuts
+    the lineage, so a lost executor does not force recomputation from the raw input. Writing the
+    table is one pass over the data, where an RDD checkpoint would compute it twice.
     """
     spark = df.sparkSession
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(checkpoint_root(spark))
-    return df.checkpoint(eager=True)
+    path = f"{run_folder(spark, 'tables')}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
