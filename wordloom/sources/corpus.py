@@ -35,7 +35,8 @@ def read_corpus_files(spark: SparkSession, class_dirs: str | Sequence[str]) -> D
 
     Several folders are read as one scan, which is the union of the classes. Paths come back
     percent-decoded, exactly as stored on disk. The scan splits into tasks by file size, so many small
-    files pack together and a large tree spreads over the cluster.
+    files pack together and a large tree spreads over the cluster. Spark's file scan skips zero-byte
+    files; they are documents too (empty ones), so they are listed separately and added back.
     """
     dirs = [class_dirs] if isinstance(class_dirs, str) else list(class_dirs)
     raw = (
@@ -43,12 +44,43 @@ def read_corpus_files(spark: SparkSession, class_dirs: str | Sequence[str]) -> D
         .option("recursiveFileLookup", "true")
         .load(dirs)
     )
-    return raw.select(
+    scanned = raw.select(
         F.regexp_replace(F.col("path"), "^file:", "").alias("path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified"),
         F.col("length"),
         F.col("content"),
     )
+    empty = _zero_byte_files(spark, dirs)
+    if not empty:
+        return scanned
+    extra = spark.createDataFrame(
+        [(p, m) for p, m in empty], "path string, modified_ms long"
+    ).select(
+        "path",
+        F.timestamp_millis("modified_ms").cast("timestamp_ntz").alias("modified"),
+        F.lit(0).cast("bigint").alias("length"),
+        F.lit(b"").cast("binary").alias("content"),
+    )
+    return scanned.unionByName(extra)
+
+
+def _zero_byte_files(spark: SparkSession, dirs: list[str]) -> list[tuple[str, int]]:
+    """(path, modification time in ms) of every zero-byte file below the folders.
+
+    Uses the Hadoop file system listing, the same listing the scan itself performs on the driver.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for d in dirs:
+        root = jvm.org.apache.hadoop.fs.Path(d)
+        files = root.getFileSystem(conf).listFiles(root, True)
+        while files.hasNext():
+            status = files.next()
+            if status.getLen() == 0:
+                path = status.getPath().toUri().getPath()
+                found.append((path, status.getModificationTime()))
+    return found
 
 
 def with_path_labels(df: DataFrame, path_col: str = "path") -> DataFrame:
