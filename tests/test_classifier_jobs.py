@@ -177,3 +177,44 @@ def test_split_seed_stability_matches_per_seed_training(spark, sf001, region):
         d_c, n = bf.fit(train)
         correct = sum(bf.predict(d_c, n, d["terms"]) == d["label"] for d in test)
         assert got[seed] == (len(test), correct)
+
+
+def _line_ends(body: bytes) -> str:
+    crlf = body.count(b"\r\n")
+    cr = body.count(b"\r") - crlf
+    lf = body.count(b"\n") - crlf
+    kinds = [k for k, n in (("crlf", crlf), ("cr", cr), ("lf", lf)) if n > 0]
+    return "none" if not kinds else ("mixed" if len(kinds) > 1 else kinds[0])
+
+
+def test_corpus_validation_flags(spark, sf001, out_dir):
+    import pandas as pd
+
+    files = pd.read_parquet(f"{sf001}/corpus_files.parquet")
+    catalog = set(pd.read_parquet(f"{sf001}/class_catalog.parquet")["label"])
+    got = {r.path: r for r in K.corpus_validation_job(spark, sf001, out=out_dir).collect()}
+    assert len(got) == len(files)
+    for path, length, content in zip(files["path"], files["length"], files["content"]):
+        body = bytes(content)
+        seg = bf.segments(path)
+        label = seg[-2] if len(seg) >= 2 else None
+        try:
+            body.decode("utf-8")
+            bad = False
+        except UnicodeDecodeError:
+            bad = True
+        r = got[path]
+        expected = (
+            length == 0, body.startswith(b"\xef\xbb\xbf"), bad, _line_ends(body),
+            len(body) > 0 and body[-1:] not in (b"\r", b"\n"), b"\t" in body, label not in catalog,
+            len(seg) != 5 or not path.endswith(".txt"), length != len(body),
+        )
+        actual = (
+            r.empty, r.bom, r.bad_utf8, r.line_ends, r.no_final_break, r.has_tab, r.unknown_label,
+            r.odd_path, r.length_mismatch,
+        )
+        assert actual == expected, path
+        assert r.ok == (not (expected[0] or expected[2] or expected[6] or expected[7] or expected[8]))
+    quarantined = spark.read.parquet(f"{out_dir}/quarantine").count()
+    clean = spark.read.parquet(f"{out_dir}/clean").count()
+    assert quarantined + clean == len(files)

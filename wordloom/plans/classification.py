@@ -144,7 +144,8 @@ def model_training_job(
     Stores class counts sorted by label, term counts sorted by label then term, and the settings.
     """
     path = f"{output_folder(spark, 'model_training', out)}/model"
-    save_model(train_model(spark, tables), path, fmt, overwrite)
+    # The sorted writes store the counts once; training them again is not needed.
+    save_model(nb.fit(_train_docs(spark, tables)), path, fmt, overwrite)
     return load_model(spark, path, fmt).term_counts.select("label", "term", "n")
 
 

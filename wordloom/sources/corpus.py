@@ -128,3 +128,22 @@ def documents_with_terms(files: DataFrame, facet: str | None = "region") -> Data
     """Documents of a facet with their line terms: (doc_id, label, doc_name, path, content, terms)."""
     docs = facet_documents(files, facet)
     return docs.withColumn("terms", line_terms("text")).drop("text")
+
+
+def list_corpus(spark: SparkSession, class_dirs: str | Sequence[str]) -> DataFrame:
+    """One row per file of the class folders, labelled from its path, without reading bodies:
+    (doc_id, label, doc_name). The binary scan prunes the content column."""
+    return corpus_listing(read_corpus_files(spark, class_dirs)).select("doc_id", "label", "doc_name")
+
+
+def read_corpus(spark: SparkSession, class_dirs: str | Sequence[str]) -> DataFrame:
+    """One row per file with its decoded body: (doc_id, label, doc_name, text)."""
+    return corpus_documents(read_corpus_files(spark, class_dirs)).select(
+        "doc_id", "label", "doc_name", "text"
+    )
+
+
+def read_terms(spark: SparkSession, class_dirs: str | Sequence[str]) -> DataFrame:
+    """One row per line of each file, the whole line being the term: (doc_id, label, term)."""
+    docs = documents_with_terms(read_corpus_files(spark, class_dirs), facet=None)
+    return docs.select("doc_id", "label", F.explode("terms").alias("term"))

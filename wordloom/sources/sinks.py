@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from wordloom.operators.naive_bayes import NaiveBayesModel
 from wordloom.session import materialize
-from wordloom.sources.stored import CLASS_FILE, TERM_FILE, parse_model_lines, read_tsv_lines
+from wordloom.sources.stored import (
+    CLASS_FILE,
+    TERM_FILE,
+    parse_model_lines,
+    parse_prediction_lines,
+    read_tsv_lines,
+)
 
 FORMATS = ("parquet", "tsv")
 
@@ -135,6 +141,14 @@ def write_predictions(
     )
 
 
+def read_predictions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Stored predictions (label, file, predicted); TSV lines are parsed and malformed ones skipped."""
+    if fmt == "parquet":
+        return spark.read.parquet(path)
+    lines = read_tsv_lines(spark, path).select(F.lit("stored").alias("run"), "line_no", "line")
+    return parse_prediction_lines(lines).predictions.select("label", "doc_name", "predicted")
+
+
 def write_split(df: DataFrame, path: str, overwrite: bool = False) -> None:
     """Train and test sets stored by split and class; the source files are left in place."""
     write_table(df, path, "parquet", partition_by=["split", "label"], overwrite=overwrite)
