@@ -191,3 +191,48 @@ def test_corpus_folders_match_table_form(spark, out_dir):
     lines = sorted((os.path.basename(r.path), r.line) for r in read_lines(spark, root).collect())
     # The line reader drops a leading byte-order mark, like the whole-file decoder.
     assert ("1.txt", "x") in lines and ("2.txt", "a") in lines
+
+
+# Code points with the Unicode White_Space property.
+WHITE_SPACE = (
+    [chr(c) for c in range(0x09, 0x0E)]
+    + ["\u0020", "\u0085", "\u00a0", "\u1680"]
+    + [chr(c) for c in range(0x2000, 0x200B)]
+    + ["\u2028", "\u2029", "\u202f", "\u205f", "\u3000"]
+)
+
+
+def _normalized_words(line: str) -> list[str]:
+    import re
+    import unicodedata
+
+    text = unicodedata.normalize("NFC", line)
+    pieces = re.split("[" + "".join(WHITE_SPACE) + "]+", text)
+    out = []
+    for p in pieces:
+        i, j = 0, len(p)
+        while i < j and unicodedata.category(p[i]).startswith("P"):
+            i += 1
+        while j > i and unicodedata.category(p[j - 1]).startswith("P"):
+            j -= 1
+        w = p[i:j].lower()
+        if w:
+            out.append(w)
+    return out
+
+
+def test_normalized_word_count_matches_definition(spark, sf001):
+    import pandas as pd
+    from collections import Counter
+
+    lines = pd.read_parquet(f"{sf001}/text_lines.parquet")["line"]
+    expected = Counter(w for line in lines for w in _normalized_words(line))
+    got = {r.word: r.n for r in W.normalized_word_count(spark.read.parquet(f"{sf001}/text_lines.parquet")).collect()}
+    assert got == dict(expected)
+
+
+def test_normalized_word_count_odd_lines(spark):
+    # Made-up lines: decomposed accents, odd spacing and punctuation.
+    rows = [("Café, café!",), (" CAFÉ x-ray  it's",), ("...",)]
+    got = {r.word: r.n for r in W.normalized_word_count(spark.createDataFrame(rows, "line string")).collect()}
+    assert got == {"café": 3, "x-ray": 1, "it's": 1}
