@@ -218,3 +218,21 @@ def test_corpus_validation_flags(spark, sf001, out_dir):
     quarantined = spark.read.parquet(f"{out_dir}/quarantine").count()
     clean = spark.read.parquet(f"{out_dir}/clean").count()
     assert quarantined + clean == len(files)
+
+
+def test_near_duplicates_against_all_pairs(spark, sf001, region):
+    docs, _, _ = region
+    sets = [(d["doc_id"], set(d["terms"])) for d in docs if d["terms"]]
+    must, allowed = set(), {}
+    for i in range(len(sets)):
+        for j in range(i + 1, len(sets)):
+            (a, sa), (b, sb) = sets[i], sets[j]
+            jac = len(sa & sb) / len(sa | sb)
+            key = (min(a, b), max(a, b))
+            allowed[key] = jac
+            if jac >= 0.9:
+                must.add(key)
+    got = {(r.doc_a, r.doc_b): r.similarity for r in K.near_duplicate_documents(spark, sf001).collect()}
+    assert must <= set(got)
+    for key, sim in got.items():
+        assert allowed[key] >= 0.7 and abs(sim - allowed[key]) <= 1e-6
