@@ -18,6 +18,14 @@ def reference_sql() -> dict[str, str]:
         "corpus_listing": corpus.CORPUS_LISTING_SQL,
         "stratified_sample": corpus.STRATIFIED_SAMPLE_SQL,
         "class_balance_report": corpus.CLASS_BALANCE_REPORT_SQL,
+        "duplicate_bodies": corpus.DUPLICATE_BODIES_SQL,
+        "facet_crosswalk": corpus.FACET_CROSSWALK_SQL,
+        "split_leakage": corpus.SPLIT_LEAKAGE_SQL,
+        "catalog_reconciliation": corpus.CATALOG_RECONCILIATION_SQL,
+        "stored_model_load": stored.STORED_MODEL_LOAD_SQL,
+        "stored_model_summary": stored.STORED_MODEL_SUMMARY_SQL,
+        "model_version_diff": stored.MODEL_VERSION_DIFF_SQL,
+        "feed_to_corpus_export": feed.FEED_TO_CORPUS_EXPORT_SQL,
         "train_test_assignment": classification.TRAIN_TEST_ASSIGNMENT_SQL,
         "class_doc_counts": classification.CLASS_DOC_COUNTS_SQL,
         "class_priors": classification.CLASS_PRIORS_SQL,

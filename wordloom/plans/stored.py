@@ -17,6 +17,46 @@ from wordloom.sources.stored import parse_model_lines, parse_prediction_lines
 NEWEST_MODEL = "region-2026-05"
 OLDER_MODEL = "region-2026-02"
 
+_TYPED_MODEL_LINES = """
+WITH v AS (
+  SELECT model, file, line_no, f FROM (
+    SELECT model, file, line_no, string_split(regexp_replace(line, '\\r$', ''), chr(9)) AS f
+    FROM model_lines)
+  WHERE len(f) = CASE file WHEN 'class_counts.tsv' THEN 2 WHEN 'term_counts.tsv' THEN 3 END
+    AND regexp_full_match(f[-1], '[0-9]+') AND TRY_CAST(f[-1] AS BIGINT) IS NOT NULL)
+SELECT model, file, line_no, f[1] AS label, CASE WHEN file = 'term_counts.tsv' THEN f[2] END AS term,
+       f[-1]::BIGINT AS n
+FROM v
+"""
+STORED_MODEL_LOAD_SQL = f"""
+SELECT model, label, term, arg_max(n, line_no) AS n
+FROM ({_TYPED_MODEL_LINES}) t WHERE file = 'term_counts.tsv'
+GROUP BY model, label, term
+"""
+_CLASS_COUNTS_SQL = f"""
+SELECT model, label, arg_max(n, line_no) AS n_docs
+FROM ({_TYPED_MODEL_LINES}) t WHERE file = 'class_counts.tsv'
+GROUP BY model, label
+"""
+STORED_MODEL_SUMMARY_SQL = f"""
+WITH c AS ({_CLASS_COUNTS_SQL}),
+t AS (SELECT model, label, sum(n)::BIGINT AS class_total, count(*)::BIGINT AS class_terms
+      FROM ({STORED_MODEL_LOAD_SQL}) x GROUP BY model, label),
+m AS (SELECT model, sum(class_total)::BIGINT AS total FROM t GROUP BY model)
+SELECT c.model, c.label, c.n_docs, (c.n_docs / sum(c.n_docs) OVER (PARTITION BY c.model))::DOUBLE AS prior,
+       coalesce(t.class_total, 0)::BIGINT AS class_total, coalesce(t.class_terms, 0)::BIGINT AS class_terms,
+       coalesce(m.total, 0)::BIGINT AS total
+FROM c LEFT JOIN t ON t.model = c.model AND t.label = c.label LEFT JOIN m ON m.model = c.model
+"""
+MODEL_VERSION_DIFF_SQL = f"""
+WITH o AS (SELECT label, term, n FROM ({STORED_MODEL_LOAD_SQL}) x WHERE model = 'region-2026-02'),
+w AS (SELECT label, term, n FROM ({STORED_MODEL_LOAD_SQL}) x WHERE model = 'region-2026-05')
+SELECT coalesce(o.label, w.label) AS label, coalesce(o.term, w.term) AS term, o.n AS n_old, w.n AS n_new,
+       CASE WHEN o.n IS NULL THEN 'added' WHEN w.n IS NULL THEN 'removed'
+            WHEN o.n <> w.n THEN 'changed' ELSE 'same' END AS change
+FROM o FULL OUTER JOIN w ON o.label = w.label AND o.term = w.term
+"""
+
 
 # Reference SQL (DuckDB) for the stored-prediction queries, used by the tests.
 STORED_PREDICTIONS_LOAD_SQL = """
