@@ -236,3 +236,152 @@ def test_near_duplicates_against_all_pairs(spark, sf001, region):
     assert must <= set(got)
     for key, sim in got.items():
         assert allowed[key] >= 0.7 and abs(sim - allowed[key]) <= 1e-6
+
+
+def test_top_and_discriminative_terms(spark, sf001, region):
+    _, train, _ = region
+    _, n = bf.fit(train)
+    got = {(r.label, r["rank"]): (r.term, r.n) for r in C.top_terms_per_class(spark, sf001).collect()}
+    for c, cnt in n.items():
+        ranked = sorted(cnt.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
+        for i, (t, k) in enumerate(ranked, start=1):
+            assert got[(c, i)] == (t, k)
+    vocab = len({t for cnt in n.values() for t in cnt})
+    n_c = {c: sum(cnt.values()) for c, cnt in n.items()}
+    total = sum(n_c.values())
+    term_total = Counter()
+    for cnt in n.values():
+        term_total.update(cnt)
+    got = {(r.label, r["rank"]): (r.term, r.ratio) for r in C.discriminative_terms(spark, sf001).collect()}
+    for c, cnt in n.items():
+        scored = []
+        for t, k in cnt.items():
+            if k >= 2:
+                p_in = (k + 1) / (n_c[c] + vocab)
+                p_out = (term_total[t] - k + 1) / (total - n_c[c] + vocab)
+                scored.append((t, math.log(p_in / p_out)))
+        ranked = sorted(scored, key=lambda kv: (-round(kv[1], 9), kv[0]))[:20]
+        for i, (t, ratio) in enumerate(ranked, start=1):
+            assert got[(c, i)][0] == t
+            assert got[(c, i)][1] == pytest.approx(ratio, abs=1e-8)
+
+
+def test_score_margins(spark, sf001, region):
+    _, train, test = region
+    d_c, n = bf.fit(train)
+    expected = {}
+    for d in test:
+        ranked = sorted(bf.scores(d_c, n, d["terms"]).items(), key=lambda kv: (-round(kv[1], 6), kv[0]))
+        margin = ranked[0][1] - ranked[1][1]
+        if margin < 1.0:
+            expected[d["doc_id"]] = (ranked[0][0], ranked[1][0], margin)
+    got = {r.doc_id: (r.predicted, r.runner_up, r.margin) for r in C.score_margin_review(spark, sf001).collect()}
+    assert got.keys() == expected.keys()
+    for k, (p, ru, m) in expected.items():
+        assert got[k][:2] == (p, ru) and got[k][2] == pytest.approx(m, abs=1e-3)
+
+
+def test_length_quantiles_within_rank_error(spark, sf001, region):
+    docs, _, _ = region
+    by_label = {}
+    for d in docs:
+        by_label.setdefault(d["label"], []).append(len(d["terms"]))
+    for r in K.document_length_quantiles(spark, sf001).collect():
+        lengths = sorted(by_label[r.label])
+        assert r.docs == len(lengths)
+        tol = max(1, int(0.01 * len(lengths)))
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            target = math.ceil(q * len(lengths))
+            ranks = [i + 1 for i, x in enumerate(lengths) if x == v]
+            assert ranks and min(abs(k - target) for k in ranks) <= tol
+
+
+def test_sketch_estimates_within_bounds(spark, sf001):
+    import pandas as pd
+    from wordloom.plans import words as Wp
+
+    lines = pd.read_parquet(f"{sf001}/text_lines.parquet")
+
+    def words_of(line):
+        t = line.rstrip(" ")
+        return [] if t == "" else t.split(" ")
+
+    per_path = {}
+    total = Counter()
+    for path, line in zip(lines["path"], lines["line"]):
+        ws = words_of(line)
+        per_path.setdefault(path, set()).update(ws)
+        total.update(ws)
+    exact = {p: len(s) for p, s in per_path.items()}
+    exact[None] = len(total)
+    got = {r.path: r.estimate for r in Wp.approx_distinct_words(spark, sf001).collect()}
+    assert got.keys() == exact.keys()
+    for p, e in exact.items():
+        if e < 50:
+            assert abs(got[p] - e) <= 2
+        else:
+            assert abs(got[p] - e) <= 0.1 * e
+    w = sum(total.values())
+    heavy = {r.word: r.n_est for r in Wp.approx_top_words(spark, sf001).collect()}
+    for word, c in total.items():
+        if c > 0.001 * w:
+            assert word in heavy
+    for word, est in heavy.items():
+        assert total[word] >= (0.001 - 0.0001) * w
+        assert total[word] <= est <= total[word] + 0.0001 * w
+
+
+def test_deduplicated_training(spark, sf001, region, out_dir):
+    _, train, test = region
+    kept = {}
+    for d in sorted(train, key=lambda d: d["doc_id"]):
+        kept.setdefault((d["label"], d["content"]), d)
+    d_c, n = bf.fit(list(kept.values()))
+    expected = {d["doc_id"]: bf.predict(d_c, n, d["terms"]) for d in test}
+    got = {r.doc_id: r.predicted for r in C.deduplicated_training_job(spark, sf001, out=out_dir).collect()}
+    assert got == expected
+
+
+def _stored_model(sf001, name="region-2026-05"):
+    import pandas as pd
+
+    lines = pd.read_parquet(f"{sf001}/model_lines.parquet")
+    lines = lines[lines["model"] == name].sort_values("line_no")
+    d_c, n = {}, {}
+    for file, line in zip(lines["file"], lines["line"]):
+        f = (line[:-1] if line.endswith("\r") else line).split("\t")
+        want = 2 if file == "class_counts.tsv" else 3
+        if len(f) != want or not f[-1].isdigit() or not f[-1].isascii():
+            continue
+        if file == "class_counts.tsv":
+            d_c[f[0]] = int(f[-1])
+        else:
+            n.setdefault(f[0], Counter())[f[1]] = int(f[-1])
+    return Counter(d_c), n
+
+
+def test_stored_model_prediction(spark, sf001, region, out_dir):
+    docs, _, _ = region
+    d_c, n = _stored_model(sf001)
+    expected = {d["doc_id"]: bf.predict(d_c, n, d["terms"]) for d in docs}
+    from wordloom.plans import stored as S
+
+    got = {r.doc_id: r.predicted for r in S.stored_model_prediction(spark, sf001, out=out_dir).collect()}
+    assert got == expected
+
+
+def test_feed_batch_classification(spark, sf001):
+    import pandas as pd
+    import re
+    from wordloom.plans import feed as Fp
+
+    d_c, n = _stored_model(sf001)
+    feed = pd.read_parquet(f"{sf001}/doc_feed.parquet").drop_duplicates("delivery_id")
+    latest = feed.sort_values(["revision", "delivery_id"]).groupby("doc_key").tail(1)
+    latest = latest[latest["op"] != "delete"]
+    expected = {}
+    for key, body in zip(latest["doc_key"], latest["body"]):
+        terms = re.findall(r"[^ \t\r\n]+", body or "")
+        expected[key] = bf.predict(d_c, n, terms)
+    got = {r.doc_key: r.predicted for r in Fp.feed_batch_classification(spark, sf001).collect()}
+    assert got == expected
