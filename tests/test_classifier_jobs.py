@@ -385,3 +385,39 @@ def test_feed_batch_classification(spark, sf001):
         expected[key] = bf.predict(d_c, n, terms)
     got = {r.doc_key: r.predicted for r in Fp.feed_batch_classification(spark, sf001).collect()}
     assert got == expected
+
+
+def test_streaming_classification_scores_each_upsert_once(spark, sf001, out_dir):
+    import pandas as pd
+    import re
+    from wordloom.plans import feed as Fp
+
+    d_c, n = _stored_model(sf001)
+    feed = pd.read_parquet(f"{sf001}/doc_feed.parquet").drop_duplicates("delivery_id")
+    upserts = feed[feed["op"] == "upsert"]
+    expected = {
+        int(i): bf.predict(d_c, n, re.findall(r"[^ \t\r\n]+", body or ""))
+        for i, body in zip(upserts["delivery_id"], upserts["body"])
+    }
+    rows = Fp.streaming_classification(spark, sf001, out=out_dir).collect()
+    assert len(rows) == len(expected)
+    assert {r.delivery_id: r.predicted for r in rows} == expected
+
+
+def test_corpus_file_stream_ingest_keeps_valid_files(spark, sf001, out_dir):
+    import pandas as pd
+    from wordloom.plans import feed as Fp
+
+    files = pd.read_parquet(f"{sf001}/corpus_files.parquet")
+    expected = {}
+    for path, content in zip(files["path"], files["content"]):
+        body = bytes(content)
+        try:
+            text = body.decode("utf-8")
+        except UnicodeDecodeError:
+            continue
+        if body:
+            expected[path] = text[1:] if text.startswith("\ufeff") else text
+    first = {r.path: r.text for r in Fp.corpus_file_stream_ingest(spark, sf001, out=out_dir).collect()}
+    again = Fp.corpus_file_stream_ingest(spark, sf001, out=out_dir).count()
+    assert first == expected and again == len(expected)
