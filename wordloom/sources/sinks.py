@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.operators.naive_bayes import NaiveBayesModel
-from wordloom.session import materialize
 from wordloom.sources.stored import (
     CLASS_FILE,
     TERM_FILE,
@@ -51,11 +50,12 @@ def write_table(
 
     Sorting is a range-partitioned sort, so part files hold consecutive key ranges and each part is
     sorted: reading the parts in name order gives the sorted table. The range boundaries come from a
-    sampling pass over the input, so the input is checkpointed first and computed only once.
+    sampling pass; with adaptive execution the upstream shuffle stages are materialized once and
+    both the sampling pass and the sort read their output, so no stored copy is needed first.
     """
     if fmt not in FORMATS:
         raise ValueError(f"unknown format {fmt!r}; use one of {list(FORMATS)}")
-    out = materialize(df).orderBy(*sort_by) if sort_by else df
+    out = df.orderBy(*sort_by) if sort_by else df
     if fmt == "parquet":
         writer = out.write.mode(_mode(overwrite))
         if partition_by:
