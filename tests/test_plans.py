@@ -31,3 +31,18 @@ def test_path_only_jobs_do_not_read_bodies(spark, sf0001):
         plan = _plan(df)
         assert "ReadSchema: struct<path:string" in plan
         assert "content" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_scoring_never_broadcasts_the_document_side(spark, sf0001):
+    from wordloom.plans.common import split_documents
+    from wordloom.operators import naive_bayes as nb
+
+    docs = split_documents(spark, sf0001)
+    model = nb.fit(docs.where("split = 'train'"))
+    scores = nb.score_documents(model, docs.where("split = 'test'"))
+    scores.count()
+    plan = _plan(scores)
+    assert "ShuffledHashJoin" in plan
+    for line in plan.splitlines():
+        if "BroadcastExchange" in line:
+            assert "term" not in line
