@@ -168,11 +168,18 @@ def attach_totals(
     """Attach a totals table holding one row per model key.
 
     With keys, the totals are a handful of rows (one per model) and are broadcast. Without keys they
-    are a single row, attached as scalar subqueries, so no join is planned at all.
+    are a single row: it is computed once and attached as literals, so no join is planned and the
+    totals are not recomputed for each column.
     """
     if keys:
         return left.join(F.broadcast(totals), list(keys), how)
-    return left.select("*", *[totals.select(c).scalar().alias(c) for c in totals.columns])
+    rows = totals.limit(2).collect()
+    if len(rows) != 1:
+        raise ValueError("a totals table without keys must hold exactly one row")
+    fields = {f.name: f.dataType for f in totals.schema.fields}
+    return left.select(
+        "*", *[F.lit(rows[0][c]).cast(fields[c]).alias(c) for c in totals.columns]
+    )
 
 
 def class_literal(table: DataFrame, fields: Sequence[str]) -> Column:
