@@ -22,11 +22,13 @@ from wordloom.plans.common import (
     DEFAULT_SEED,
     DEFAULT_TRAIN_FRACTION,
     REGION,
+    corpus_files,
     facet_listing,
     output_folder,
     split_documents,
 )
 from wordloom.functions.text import split_hash, split_side
+from wordloom.sources.corpus import facet_documents
 from wordloom.sources.sinks import (
     load_model,
     save_model,
@@ -77,9 +79,6 @@ def corpus_split_job(
 
     The source table is only read. Returns (doc_id, label, doc_name, split, content) as stored.
     """
-    from wordloom.plans.common import corpus_files
-    from wordloom.sources.corpus import facet_documents
-
     docs = facet_documents(corpus_files(spark, tables), REGION)
     h = split_hash("doc_id", DEFAULT_SEED)
     table = docs.select(
@@ -371,9 +370,6 @@ def two_class_classification_job(
         classes = tuple(r["label"] for r in top)
     labels = sorted(classes)
     folder = output_folder(spark, "two_class_classification", out)
-    from wordloom.plans.common import corpus_files
-    from wordloom.sources.corpus import facet_documents
-
     files = facet_documents(corpus_files(spark, tables), REGION).where(F.col("label").isin(labels))
     h = split_hash("doc_id", DEFAULT_SEED)
     write_split(
