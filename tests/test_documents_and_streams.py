@@ -35,3 +35,14 @@ def test_stateful_streams_resume_without_double_counting(spark, sf0001, out_dir,
     first = sorted(map(tuple, job(spark, sf0001, out=out_dir).collect()))
     second = sorted(map(tuple, job(spark, sf0001, out=out_dir).collect()))
     assert first == second and first
+
+
+def test_feed_export_writes_one_file_per_document(spark, sf0001, out_dir):
+    import os
+
+    rows = feed.feed_to_corpus_export(spark, sf0001, out=out_dir).collect()
+    for r in rows:
+        with open(os.path.join(out_dir, "files", r.path.lstrip("/")), "rb") as fh:
+            assert fh.read() == bytes(r.content)
+    again = feed.feed_to_corpus_export(spark, sf0001, out=out_dir + "-again").count()
+    assert again == len(rows)
