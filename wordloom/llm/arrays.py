@@ -44,10 +44,13 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
                 yield batch.slice(start, end - start)
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Byte starts and ends of all words, and the index of each text's first word (with the end last)."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SEPARATORS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Byte starts and ends of all words, and the index of each text's first word (with the end last).
+
+    ``separators`` says of every byte whether it lies between words.
+    """
     inside = np.zeros(len(data) + 1, bool)
-    np.logical_not(SEPARATORS[data], out=inside[:-1])
+    np.logical_not(separators[data], out=inside[:-1])
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
