@@ -237,11 +237,11 @@ class ToxicityModel:
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text: str = "text", label: str = "toxic", rows: int = TRAINING_ROWS) -> ToxicityModel:
-    """Learn from at most ``rows`` labelled documents. Rows with a null id, label or text are left out."""
+    """Learn from the documents of at most ``rows`` labelled ids. Rows with a null id, label or text are left out."""
     known = labels.where(F.col(id_col).isNotNull() & F.col(label).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.max(label).cast("int").alias("toxic"))
     source = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
     chosen = known.join(source.select("id").distinct(), "id", "left_semi").orderBy(F.xxhash64("id"), "id").limit(rows)
-    sample = source.join(F.broadcast(chosen), "id").where("text is not null").orderBy(F.xxhash64("id"), "id", "text").limit(rows).toArrow()
+    sample = source.join(F.broadcast(chosen), "id").where("text is not null").toArrow().sort_by([("id", "ascending"), ("text", "ascending")])
     return ToxicityModel.fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy())
 
 
