@@ -14,7 +14,7 @@ already known to be in one component need no further comparison.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil, log, log2
+from math import ceil, exp, log, log1p, log2
 
 import numpy as np
 import pandas as pd
@@ -32,6 +32,9 @@ BLOCK_ELEMENTS = 2_000_000
 # Sets in a size class differ by this factor at most.
 CLASS_FACTOR = 1.5
 
+# The chance that two similar large sets agree in no part, which is that of a hash collision among billions.
+MISSED = 1e-9
+
 
 def shingles(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the distinct word n-grams of each text, and the index of each text's first (with the end last).
@@ -60,18 +63,24 @@ def shingles(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
 def parts_of_class(k: int, percent: int) -> tuple[int, int]:
     """(number of parts, how many of them may be weak) for sets of class ``k``.
 
-    Weak parts have at most one element. They aren't used unless a set has more of them than allowed for;
-    with that many parts beyond the possible differences, two similar sets still agree in another one.
+    Weak parts have at most one element and aren't used, unless a set has more of them than allowed for.
+    Small sets get so many parts that two similar ones must agree in another one. Large sets need fewer:
+    hashing spreads the differences, and the chance that these meet every part is below ``MISSED``.
     """
     largest, smallest = CLASS_FACTOR ** (k + 1), max(1.0, CLASS_FACTOR**k)
-    different = int(2 * largest * (100 - percent) / (100 + percent) + 1e-9)
-    weak = 0
+    share = 2 * (100 - percent) / (100 + percent)
+    certain, weak = int(share * largest + 1e-9) + 1, 0
     while True:
-        mean = smallest / (different + 1 + weak)
-        expected = (different + 1 + weak) * (1 + mean) * 2.718281828459045**-mean
-        if weak >= min(different + 1, expected + 2 * expected**0.5):
-            return different + 1 + weak, weak
+        mean = smallest / (certain + weak)
+        expected = (certain + weak) * (1 + mean) * exp(-mean)
+        if weak >= min(certain, expected + 2 * expected**0.5):
+            break
         weak += 1
+    for parts in range(1, certain + weak):
+        agreeing = [exp(-share * n / parts) - (1 + n / parts) * exp(-n / parts) for n in (smallest, largest)]
+        if min(agreeing) > 0 and parts * log1p(-min(agreeing)) < log(MISSED):
+            return parts, parts
+    return certain + weak, weak
 
 
 def signatures(elements: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +109,7 @@ def signatures(elements: np.ndarray, first: np.ndarray, percent: int) -> tuple[n
         owner = np.repeat(sets, counts)
         part = np.arange(total) - base[owner]
         weak = filled <= 1
-        many = np.bincount(owner[weak], minlength=len(sizes)) > table[kind, 1]
+        many = np.bincount(owner[weak], minlength=len(sizes)) > table[np.minimum(kind, len(table) - 1), 1]
         used = ~weak | many[owner]
         out.append(mix(sums + mix((part << 8 | kind[owner]).astype(np.uint64)))[used])
         owners.append(owner[used])
@@ -181,9 +190,13 @@ def similar_documents(docs: DataFrame, percent: int, words: int, id_col: str = "
             )
 
     stored = materialize(source.mapInArrow(sets, f"id {kind}, n_shingles long, node long, parts array<long>"))
-    parts = stored.select(F.explode("parts").alias("part"), "node")
+    # Similar sets agree in many of their parts, sets that share a passage in a few. Where there are many
+    # parts, one in common is no reason to compare.
+    need = F.when(F.size("parts") < 16, 1).when(F.size("parts") < 60, 2).otherwise(F.floor(F.size("parts") / 20)).cast("int")
+    parts = stored.select(F.explode("parts").alias("part"), "node", need.alias("need"))
     shared = parts.groupBy("part").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last").select("part", "hub")
-    groups = components(parts.join(shared, "part").where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct())
+    common = parts.dropDuplicates(["part", "node"]).join(shared, "part").where("node != hub").groupBy(F.col("node").alias("a"), F.col("hub").alias("b"))
+    groups = components(common.agg(F.count(F.lit(1)).alias("n"), F.min("need").alias("need")).where("n >= need").select("a", "b"))
 
     # One document stands for each set in a group; sets of small groups are searched together.
     nodes = stored.groupBy("node").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n")).join(groups, "node")

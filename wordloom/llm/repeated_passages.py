@@ -25,7 +25,7 @@ from wordloom.llm.arrays import mix, sequence_hashes, signed, slices, text_bytes
 from wordloom.session import materialize
 
 # Words in the runs that anchors are chosen from.
-RUN = 5
+RUN = 8
 
 
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
