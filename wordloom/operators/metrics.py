@@ -49,7 +49,7 @@ def confusion_counts(
         rows = rows.withColumn("positive", F.lit(positive))
     pos = F.col("positive")
     is_pos_label = label == pos
-    is_pos_pred = F.coalesce(pred == pos, F.lit(False))
+    is_pos_pred = F.coalesce((pred == pos) & (pred != ""), F.lit(False))
     return rows.groupBy(*keys, "positive").agg(
         F.count_if(is_pos_label & is_pos_pred).alias("tp"),
         F.count_if(~is_pos_label & is_pos_pred).alias("fp"),
@@ -98,7 +98,7 @@ def per_class_metrics(
     m = confusion_matrix(predictions, keys, label_col, predicted_col)
     by_label = m.groupBy(*keys, F.col(label_col).alias("class_label")).agg(
         F.sum("n").alias("_row"),
-        F.sum(F.when(F.col(label_col) == F.col(predicted_col), F.col("n")).otherwise(0)).alias("_tp"),
+        F.sum(F.when((F.col(label_col) == F.col(predicted_col)) & (F.col(predicted_col) != ""), F.col("n")).otherwise(0)).alias("_tp"),
     )
     by_pred = (
         m.where(F.col(predicted_col).isNotNull() & (F.col(predicted_col) != ""))

@@ -40,7 +40,7 @@ def file_text_stats(lines: DataFrame, path_col: str = "path", line_col: str = "l
     line = F.col(line_col)
     return lines.groupBy(path_col).agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(line.rlike("^ *$")).alias("blank_lines"),
+        F.count_if(F.rtrim(line) == "").alias("blank_lines"),
         F.sum(F.size(space_words(line))).cast("bigint").alias("words"),
         F.sum(F.char_length(line)).cast("bigint").alias("chars"),
         F.sum(F.octet_length(line)).cast("bigint").alias("bytes"),

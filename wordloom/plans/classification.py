@@ -87,7 +87,7 @@ def corpus_split_job(
     )
     path = f"{output_folder(spark, 'corpus_split', out)}/split"
     write_split(table, path, overwrite)
-    return spark.read.parquet(path).select("doc_id", "label", "doc_name", "split", "content")
+    return spark.read.schema(table.schema).parquet(path).select("doc_id", "label", "doc_name", "split", "content")
 
 
 # ---------------------------------------------------------------------------------------------

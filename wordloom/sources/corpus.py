@@ -73,11 +73,16 @@ def _zero_byte_files(spark: SparkSession, dirs: list[str]) -> list[tuple[str, in
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     found = []
     for d in dirs:
-        root = jvm.org.apache.hadoop.fs.Path(d)
-        files = root.getFileSystem(conf).listFiles(root, True)
-        while files.hasNext():
-            status = files.next()
-            if status.getLen() == 0:
+        pattern = jvm.org.apache.hadoop.fs.Path(d)
+        system = pattern.getFileSystem(conf)
+        waiting = [system.listFiles(root.getPath(), True) for root in system.globStatus(pattern) or []]
+        while waiting:
+            if not waiting[-1].hasNext():
+                waiting.pop()
+                continue
+            status = waiting[-1].next()
+            # Like Spark's own scan, pass over markers such as _SUCCESS.
+            if status.getLen() == 0 and status.getPath().getName()[0] not in "._":
                 path = status.getPath().toUri().getPath()
                 found.append((path, status.getModificationTime()))
     return found

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.operators.naive_bayes import NaiveBayesModel
+from wordloom.session import path_exists
 from wordloom.sources.stored import (
     CLASS_FILE,
     TERM_FILE,
@@ -105,11 +106,8 @@ def load_model(spark: SparkSession, path: str, fmt: str = "parquet") -> NaiveBay
     weighting, plus-one smoothing, line terms.
     """
     weighting, smoothing, tokenizer, keys = "document", "plus_one", "lines", ()
-    try:
+    if path_exists(spark, f"{path}/settings"):
         row = spark.read.parquet(f"{path}/settings").first()
-    except Exception:  # a model stored without settings: defaults apply
-        row = None
-    if row is not None:
         weighting, smoothing, tokenizer = row.weighting, row.smoothing, row.tokenizer
         keys = tuple(k for k in (row["keys"] or "").split(",") if k)
     if fmt == "parquet":

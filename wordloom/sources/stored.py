@@ -15,12 +15,12 @@ CLASS_FILE = "class_counts.tsv"
 TERM_FILE = "term_counts.tsv"
 
 # A count field: a base-10 non-negative integer that fits in 64 bits.
-_COUNT_PATTERN = r"^[0-9]+$"
+_COUNT_PATTERN = r"^[0-9]+\z"
 
 
 def _fields(line_col: str = "line"):
     """The line without one trailing CR, split at every tab."""
-    return F.split(F.regexp_replace(F.col(line_col), "\r$", ""), "\t", -1)
+    return F.split(F.regexp_replace(F.col(line_col), "\r\\z", ""), "\t", -1)
 
 
 @dataclass
@@ -49,7 +49,7 @@ def parse_model_lines(lines: DataFrame) -> ParsedModels:
     parsed = parsed.withColumn("n", F.when(F.col("nf") == expected, count))
     reason = (
         F.when(expected.isNull(), "unknown file")
-        .when(F.regexp_replace("line", "\r$", "") == "", "blank line")
+        .when(F.regexp_replace("line", "\r\\z", "") == "", "blank line")
         .when(F.col("nf") < expected, "missing field")
         .when(F.col("nf") > expected, "extra field")
         .when(F.col("n").isNull(), "bad count")
@@ -99,7 +99,7 @@ def parse_prediction_lines(lines: DataFrame) -> ParsedPredictions:
         "nf", F.size("f")
     )
     reason = (
-        F.when(F.regexp_replace("line", "\r$", "") == "", "blank line")
+        F.when(F.regexp_replace("line", "\r\\z", "") == "", "blank line")
         .when(F.col("nf") < 3, "missing field")
         .when(F.col("nf") > 3, "extra field")
     )
