@@ -98,15 +98,17 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, coverage:
             need, reach = int(np.ceil(coverage * len(notice))), len(notice) + len(notice) // 2
             if len(own) < need:
                 continue
-            close = np.flatnonzero(own[need - 1 :] - own[: len(own) - need + 1] < reach)
-            # Runs of close places are one region each, widened by what the notice may have on either side.
-            for run in np.split(close, np.flatnonzero(np.diff(own[close]) >= len(notice) // 2 + 1) + 1) if len(close) else []:
-                start = int(own[run[0]])
-                end = int(own[run[-1] + need - 1]) + len(notice) - need + 1
-                pairs = align(words[max(0, start - 1) : end].tolist(), notice.tolist())
+            # Places from which enough words follow closely. A passage found takes those inside it.
+            close = own[: len(own) - need + 1][own[need - 1 :] - own[: len(own) - need + 1] < reach]
+            done = 0
+            for place in close.tolist():
+                if place < done:
+                    continue
+                start = max(done, place - len(notice) + need)
+                pairs = align(words[start : place + reach].tolist(), notice.tolist())
                 if len(pairs) >= need:
-                    base = max(0, start - 1)
-                    passages.append((-len(pairs), base + pairs[0][0], base + pairs[-1][0] + 1, name, len(pairs) / len(notice)))
+                    done = start + pairs[-1][0] + 1
+                    passages.append((-len(pairs), start + pairs[0][0], done, name, len(pairs) / len(notice)))
         taken: list[tuple[int, int]] = []
         for _, start, end, name, share in sorted(passages):
             if all(end <= a or b <= start for a, b in taken):

@@ -44,7 +44,7 @@ class Words:
         data = LOWER[data]
         starts, ends, first = word_spans(data, offsets, NO_WORD)
         index, hashes = pd.factorize(word_hashes(data, starts, ends))
-        # Each distinct word once: the mean of fixed random vectors, one for each pair of adjacent bytes.
+        # Each distinct word once: the mean of short fixed random vectors, one for each pair of adjacent bytes.
         one = np.zeros(len(hashes), np.int64)
         one[index] = np.arange(len(index))
         sizes = ends[one] - starts[one]
@@ -53,7 +53,7 @@ class Words:
         pairs[:-1] |= data[at[1:]]
         begins = np.cumsum(sizes) - sizes
         pairs[(begins[1:] - 1)] &= 0xFF00
-        vectors = np.random.default_rng(0).standard_normal((1 << 16, LETTER_FEATURES)).astype(np.float32)
+        vectors = np.random.default_rng(0).standard_normal((1 << 16, LETTER_FEATURES)).astype(np.float32) / 16
         letters = np.add.reduceat(vectors[pairs], begins) / sizes[:, None] if len(hashes) else np.zeros((0, LETTER_FEATURES), np.float32)
         return cls(index, first, hashes, letters.astype(np.float32))
 
@@ -178,7 +178,7 @@ class Network:
         return out
 
     def fit(self, features: np.ndarray, windows: np.ndarray, text: np.ndarray, toxic: np.ndarray, steps: int = 400, batch: int = 64, rate: float = 0.02) -> None:
-        """Adam on the texts' log loss. Only the window with a text's highest logit passes its error back."""
+        """Adam on the texts' log loss, at a falling rate. Only the window with a text's highest logit passes its error back."""
         random = np.random.default_rng(2)
         first = np.searchsorted(text, np.arange(len(toxic) + 1))
         mean, square = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
@@ -194,7 +194,7 @@ class Network:
             for k, g in self.gradients(features, top, kept, error.astype(np.float32)).items():
                 mean[k] += 0.1 * (g - mean[k])
                 square[k] += 0.01 * (g * g - square[k])
-                self.weights[k] -= (rate * mean[k] / (1 - 0.9**step) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-6)).astype(np.float32)
+                self.weights[k] -= (rate * (1 - step / (steps + 1)) * mean[k] / (1 - 0.9**step) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-6)).astype(np.float32)
 
 
 def _highest(logits: np.ndarray, begins: np.ndarray) -> np.ndarray:
@@ -218,7 +218,7 @@ class ToxicityModel:
             return cls(None, (np.zeros(0, np.uint64), np.zeros(0, np.float32)))
         # The network sees each half with the word evidence of the other one, as it will see new texts.
         network, words = Network(), Words.read(texts)
-        halves = np.arange(len(toxic)) % 2
+        halves = np.random.default_rng(5).permutation(len(toxic)) % 2
         windows, text = words.windows()
         features = [_inputs(words, evidence(words, toxic, halves != half)) for half in (0, 1)]
         windows = windows + (halves[text] * len(features[0]))[:, None]
