@@ -151,7 +151,7 @@ def without_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", t
             own = Texts(rows.column("text"), window)
             at = own.anchor_runs()
             bounds = np.searchsorted(own.text[at], np.arange(len(rows) + 1)).astype(np.int32)
-            everything = [own.kept_text(k, slice(None)) for k in range(len(rows))]
+            everything = [b" ".join((text or "").encode().split()) for text in rows.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [
                     rows.column("id"), rows.column("key"), pa.array(np.diff(own.first)), pa.array([hashlib.sha256(x).hexdigest() for x in everything]),
