@@ -162,7 +162,8 @@ def without_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", t
 
     stored = materialize(source.mapInArrow(anchored, f"id {kind}, key long, n_words long, sha string, anchors array<long>"))
     texts = stored.select("id", "key", F.explode("anchors").alias("anchor"))
-    again = texts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    # Stored, so that the join below can split an anchor that very many texts have.
+    again = materialize(texts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"))
     # Repeated rows of one document would find themselves; they are one document from here on.
     suspects = texts.join(again, "anchor").groupBy("id", "key").agg(F.collect_set("anchor").alias("anchors"))
     same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key"))
