@@ -23,7 +23,7 @@ from wordloom.llm.language_model import score_texts
 from wordloom.llm.licenses import align, scan_licenses
 from wordloom.llm.nearest import nearest_neighbours
 from wordloom.llm.packing import pack
-from wordloom.llm.repeated_passages import without_repeats
+from wordloom.llm.repeated_passages import occurrences, without_repeats
 from wordloom.llm.token_counts import section_token_counts
 from wordloom.llm.toxicity import score_toxicity, train_toxicity
 
@@ -231,3 +231,25 @@ def test_language_model_counts(docs, rows, empty):
         assert r["base_score"] == pytest.approx(sum(np.log10((counts.get(w, 0) + 1) / (total + len(counts) + 1)) for w in own))
         assert r["score"] < 0
     assert score_texts(empty, empty).count() == 0
+
+
+@pytest.mark.parametrize("window", [4, 7, 20])
+def test_occurrences_of_passages(window):
+    """Every window that a text shares with a passage is found, none that reaches into the next text."""
+    drawn = np.random.default_rng(3)
+    passages = [" ".join(f"p{k}-{i}" for i in range(window + 5 * k)) for k in range(4)]
+    texts = ["", "one"]
+    for k in (3, 0, 2, 1, 3):
+        words = passages[k].split()
+        cut = int(drawn.integers(0, len(words) - window + 1))
+        texts += [" ".join(["a", *words[cut:], "é"]), "\t".join(words[:-1]), words[-1]]
+    place, passage, inner = occurrences(passages, texts, window)
+    expected, before = set(), 0
+    for text in texts:
+        words = text.split()
+        for at in range(len(words) - window + 1):
+            for k, other in enumerate(p.split() for p in passages):
+                expected |= {(before + at, k, i) for i in range(len(other) - window + 1) if other[i : i + window] == words[at : at + window]}
+        before += len(words)
+    assert set(zip(place.tolist(), passage.tolist(), inner.tolist())) == expected
+    assert len(place) == len(expected) > 0
