@@ -96,4 +96,4 @@ def scores(d_c, n, terms: list[str], smoothing="plus_one") -> dict[str, float]:
 
 def predict(d_c, n, terms, smoothing="plus_one") -> str:
     sc = scores(d_c, n, terms, smoothing)
-    return sorted(sc.items(), key=lambda kv: (-round(kv[1], 6), kv[0]))[0][0]
+    return sorted(sc.items(), key=lambda kv: (-round(kv[1], 9), kv[0]))[0][0]

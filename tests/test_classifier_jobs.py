@@ -271,7 +271,7 @@ def test_score_margins(spark, sf001, region):
     d_c, n = bf.fit(train)
     expected = {}
     for d in test:
-        ranked = sorted(bf.scores(d_c, n, d["terms"]).items(), key=lambda kv: (-round(kv[1], 6), kv[0]))
+        ranked = sorted(bf.scores(d_c, n, d["terms"]).items(), key=lambda kv: (-round(kv[1], 9), kv[0]))
         margin = ranked[0][1] - ranked[1][1]
         if margin < 1.0:
             expected[d["doc_id"]] = (ranked[0][0], ranked[1][0], margin)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import os
 
 import pytest
@@ -121,6 +122,35 @@ def test_ties_go_to_the_smallest_label(spark):
     assert nb.predict(model, df.where("doc_id = 3")).collect()[0].predicted == "a"
 
 
+@pytest.mark.parametrize("count, smaller", [(5_000_001, "b"), (5_000_000, "a")])
+def test_close_priors_are_told_apart(spark, count, smaller):
+    classes = spark.createDataFrame([("a", 5_000_000), ("b", count)], "label string, n_docs long")
+    terms = spark.createDataFrame([("a", "x", 3), ("b", "x", 3)], "label string, term string, n long")
+    docs = spark.createDataFrame([(1, None, []), (2, None, ["x", "y"])], "doc_id long, label string, terms array<string>")
+    found = nb.predict(nb.NaiveBayesModel(classes, terms), docs).collect()
+    assert {r.doc_id: r.predicted for r in found} == {1: smaller, 2: smaller}
+
+
+@pytest.mark.parametrize("smoothing", nb.SMOOTHINGS)
+@pytest.mark.parametrize("keys", [[], ["model"]])
+def test_predictions_equal_the_best_of_all_classes(spark, smoothing, keys):
+    rng = random.Random(5)
+    rows = []
+    for i in range(600):
+        label = f"c{min(int(rng.expovariate(0.08)), 60):02d}"
+        words = [f"w{int(rng.expovariate(0.02))}" for _ in range(rng.choice([0, 0, 1, 2, 5, 40]))]
+        rows.append((i, i % 2, label, words))
+    docs = spark.createDataFrame(rows, "doc_id long, model long, label string, terms array<string>")
+    # Terms that no class knows leave the choice to prior and length.
+    strange = [(1000 + i, i % 2, None, ["never seen"] * (i // 2)) for i in range(80)]
+    asked = docs.unionByName(spark.createDataFrame(strange, docs.schema))
+    model = nb.fit(docs, smoothing=smoothing, keys=keys)
+    full = nb.best_class(nb.score_documents(model, asked), keys).collect()
+    got = nb.predict(model, asked).collect()
+    assert {(r.doc_id, r.predicted, round(r.score, 6)) for r in got} == {(r.doc_id, r.predicted, round(r.score, 6)) for r in full}
+    assert len(got) == 680
+
+
 def test_undefined_metrics_are_null(spark):
     preds = spark.createDataFrame([("a", "b"), ("b", "b")], "label string, predicted string")
     m = M.evaluate(preds).collect()[0]

@@ -16,7 +16,9 @@ The prediction is the best-scoring class, ties going to the smallest label.
 
 Scoring is sparse. With u_c the likelihood of an unseen pair,
 ``score(d,c) = ln prior(c) + |d| ln u_c + sum over t seen in c of tf(d,t) (ln L(c,t) - ln u_c)``,
-so only (document, term) rows whose term the model knows are joined. The join is on the term alone,
+so only (document, term) rows whose term the model knows are joined. Every known term raises its
+class's score, so a prediction compares only the classes that share a term with the document and the
+best class by prior and length; the other classes are never listed for it. The join is on the term alone,
 against a model table with one row per term that lists the classes knowing it; the class list of a
 term is bounded by the number of classes, a hot term does not multiply rows before the join, and
 adaptive execution splits a hot term's partition when a term is very common.
@@ -31,17 +33,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 WEIGHTINGS = ("document", "occurrence")
 SMOOTHINGS = ("plus_one", "laplace")
-# Upper bound on the number of (model key, class) pairs attached to every scored document.
-MAX_CLASSES = 100_000
-# Scores are compared after rounding to this many decimals, so that a tie that summation order
-# broke by one ulp still goes to the smallest label.
-TIE_DECIMALS = 6
+# Scores are compared after rounding to this many decimals: logarithms of equal products can differ
+# in their last bits, and such a tie still goes to the smallest label.
+TIE_DECIMALS = 9
+# Fractions of summed weights are counted in units of 1 / SUM_UNITS.
+SUM_UNITS = 10**11
 
 
 @dataclass
@@ -182,24 +184,18 @@ def attach_totals(
     )
 
 
-def class_literal(table: DataFrame, fields: Sequence[str]) -> Column:
-    """A small per-class table as a literal array of structs, checked against MAX_CLASSES.
+def attach_class_list(left: DataFrame, classes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``c``, a struct of a class's columns, with one row for every class of the row's model.
 
-    The class set is a property of the model, far smaller than the data. Collected once, it is
-    attached to every document (or vocabulary term) as a literal, so the large side needs no join.
+    For results that list every class by definition.
     """
-    rows = table.select(*fields).limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"the model has more than {MAX_CLASSES} classes")
-    if not rows:
-        return F.array().cast(f"array<{table.select(*fields).schema.simpleString()}>")
-    return F.array(*[F.struct(*[F.lit(row[f]).alias(f) for f in fields]) for row in rows])
-
-
-def _match_keys(df: DataFrame, struct_col: str, keys: Sequence[str]) -> DataFrame:
-    for k in keys:
-        df = df.where(F.col(f"{struct_col}.{k}") == F.col(k))
-    return df
+    rest = [c for c in classes.columns if c not in keys]
+    lists = classes.groupBy(*keys).agg(F.collect_list(F.struct(*rest)).alias("_classes"))
+    if keys:
+        listed = left.join(lists, list(keys))
+    else:
+        listed = left.withColumn("_classes", lists.scalar())
+    return listed.select(*left.columns, F.explode("_classes").alias("c"))
 
 
 def term_likelihoods(model: NaiveBayesModel) -> DataFrame:
@@ -224,8 +220,7 @@ def laplace_likelihood_table(model: NaiveBayesModel) -> DataFrame:
     """Laplace likelihood of every class over the whole training vocabulary.
 
     One row per (class with training documents, vocabulary term): n (0 when unseen) and
-    (n+1)/(N_c+V). The result is classes x vocabulary by definition; the class list is a bounded
-    literal, the vocabulary stays distributed.
+    (n+1)/(N_c+V). The result is classes x vocabulary by definition; the vocabulary stays distributed.
     """
     keys = list(model.keys)
     vocab = model.term_counts.select(*keys, "term").distinct()
@@ -237,11 +232,9 @@ def laplace_likelihood_table(model: NaiveBayesModel) -> DataFrame:
         *keys, "label",
         (F.coalesce("class_total", F.lit(0)) + F.col("vocabulary")).alias("denom"),
     )
-    grid = _match_keys(
-        vocab.select("*", F.explode(class_literal(class_params, [*keys, "label", "denom"])).alias("c")),
-        "c",
-        keys,
-    ).select(*keys, "term", F.col("c.label").alias("label"), F.col("c.denom").alias("_denom"))
+    grid = attach_class_list(vocab, class_params, keys).select(
+        *keys, "term", F.col("c.label").alias("label"), F.col("c.denom").alias("_denom")
+    )
     n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     return grid.join(model.term_counts, keys + ["label", "term"], "left").select(
         *keys, "label", "term", n.alias("n"), ((n + 1) / F.col("_denom")).alias("likelihood")
@@ -254,7 +247,10 @@ def laplace_likelihood_table(model: NaiveBayesModel) -> DataFrame:
 
 
 def _class_parameters(model: NaiveBayesModel) -> DataFrame:
-    """Per (keys, class): ln prior, ln u_c (the unseen likelihood) and ln of the seen denominator."""
+    """Per (keys, class): ln prior, ln u_c (the unseen likelihood) and ln of the seen denominator.
+
+    Without any training term ln u_c is 0, so that priors alone decide.
+    """
     keys = list(model.keys)
     priors = class_priors(model.class_counts, keys)
     totals = class_term_totals(model.term_counts, keys)
@@ -271,13 +267,13 @@ def _class_parameters(model: NaiveBayesModel) -> DataFrame:
         *keys,
         F.col("label").alias("candidate"),
         F.ln("prior").alias("log_prior"),
-        log_u.alias("log_u"),
+        F.coalesce(log_u, F.lit(0.0)).alias("log_u"),
         log_denom.alias("log_denom"),
     )
 
 
 def _term_weights(model: NaiveBayesModel, params: DataFrame) -> DataFrame:
-    """One row per (keys, term): the classes that saw the term and ln L(c,t) - ln u_c for each."""
+    """One row per (keys, term): the classes that saw the term, with ln L(c,t) - ln u_c as ``w``."""
     keys = list(model.keys)
     weighted = model.term_counts.join(
         params.withColumnRenamed("candidate", "label"), keys + ["label"]
@@ -286,10 +282,39 @@ def _term_weights(model: NaiveBayesModel, params: DataFrame) -> DataFrame:
         "term",
         F.struct(
             F.col("label").alias("candidate"),
+            "log_prior",
+            "log_u",
             (F.ln(F.col("n") + 1) - F.col("log_denom") - F.col("log_u")).alias("w"),
-        ).alias("cw"),
+        ).alias("c"),
     )
-    return weighted.groupBy(*keys, "term").agg(F.collect_list("cw").alias("classes"))
+    return weighted.groupBy(*keys, "term").agg(F.collect_list("c").alias("classes"))
+
+
+def _seen_classes(
+    model: NaiveBayesModel, params: DataFrame, docs: DataFrame, terms_col: str
+) -> DataFrame:
+    """The columns of ``docs`` but the terms, and ``c``: one row per term occurrence and class knowing it.
+
+    Every occurrence is joined as it is: summing its weight per (document, class) after the join equals
+    tf * weight, and skipping a per-document count saves a shuffle of the terms. The occurrence side
+    grows with the documents and an explode hides its size from the static planner, so the join is
+    pinned to a shuffled hash join that builds on the per-term model rows (one row per term); adaptive
+    execution still splits a hot term's partition.
+    """
+    kept = [c for c in docs.columns if c != terms_col]
+    occurrences = docs.select(*kept, F.explode(terms_col).alias("term"))
+    weights = _term_weights(model, params).hint("shuffle_hash")
+    return occurrences.join(weights, [*model.keys, "term"]).select(*kept, F.explode("classes").alias("c"))
+
+
+def _steady_sum(part: Column) -> Column:
+    """A sum of doubles that does not depend on the order of the rows.
+
+    Whole parts and fractions are summed as integers, so classes with the same weights tie exactly.
+    """
+    whole = F.floor(part)
+    fraction = F.round((part - whole) * SUM_UNITS).cast("bigint")
+    return F.sum(whole) + F.sum(fraction) / SUM_UNITS
 
 
 def score_documents(
@@ -303,59 +328,57 @@ def score_documents(
 
     ``docs`` holds the model keys, an id, the true label (may be null) and a term array. Returns
     ``(keys, doc_id, label, candidate, score)``. Empty documents score their log prior; terms no class
-    knows add ln u_c to every class.
+    knows add ln u_c to every class. ``predict`` does not need this full listing.
     """
     keys = list(model.keys)
     params = _class_parameters(model)
-    candidates = class_literal(params, [*keys, "candidate", "log_prior", "log_u"])
-
-    base = docs.select(
-        *keys,
-        F.col(id_col).alias("doc_id"),
-        F.col(label_col).alias("label"),
-        F.size(terms_col).alias("_len"),
-        F.explode(candidates).alias("c"),
+    named = docs.select(
+        *keys, F.col(id_col).alias("doc_id"), F.col(label_col).alias("label"), F.col(terms_col).alias("terms")
     )
-    base_rows = _match_keys(base, "c", keys).select(
+    lengths = named.select(*keys, "doc_id", "label", F.greatest(F.size("terms"), F.lit(0)).alias("_len"))
+    base = attach_class_list(lengths, params.drop("log_denom"), keys).select(
         *keys,
         "doc_id",
         "label",
         F.col("c.candidate").alias("candidate"),
         (F.col("c.log_prior") + F.col("_len") * F.col("c.log_u")).alias("part"),
     )
-
-    # Every term occurrence is joined as it is: summing its weight per (document, class) after the
-    # join equals tf * weight, and skipping a per-document count saves a shuffle of the terms.
-    occurrences = docs.select(
-        *keys,
-        F.col(id_col).alias("doc_id"),
-        F.col(label_col).alias("label"),
-        F.explode(terms_col).alias("term"),
-    )
-    # The occurrence side grows with the documents and an explode hides its size from the static
-    # planner, so the join is pinned to a shuffled hash join that builds on the per-term model rows
-    # (one row per term); adaptive execution still splits a hot term's partition.
-    weights = _term_weights(model, params).hint("shuffle_hash")
-    seen = occurrences.join(weights, keys + ["term"]).select(
-        *keys,
-        "doc_id",
-        "label",
-        F.explode("classes").alias("cw"),
-    ).select(
-        *keys,
-        "doc_id",
-        "label",
-        F.col("cw.candidate").alias("candidate"),
-        F.col("cw.w").alias("part"),
+    seen = _seen_classes(model, params, named, "terms").select(
+        *keys, "doc_id", "label", F.col("c.candidate").alias("candidate"), F.col("c.w").alias("part")
     )
     return (
-        base_rows.unionByName(seen)
+        base.unionByName(seen)
         .groupBy(*keys, "doc_id", "label", "candidate")
-        .agg(F.sum("part").alias("score"))
+        .agg(_steady_sum(F.col("part")).alias("score"))
         .select(*keys, "doc_id", "label", "candidate", "score")
     )
 
 
+def _leading_classes(params: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per model, the classes that can score best for a document none of whose terms they know.
+
+    Such a score is ln prior + length * ln u, so a class leads at some length only if no other has both
+    a higher prior and a higher u. Leading classes have different document counts, so D training
+    documents give at most sqrt(2 D) of them: (keys, leaders). ``first`` is the smallest label with the
+    prior, which wins for empty documents.
+    """
+    best = params.groupBy(*keys, "log_prior").agg(
+        F.min(F.struct((-F.col("log_u")).alias("cost"), "candidate")).alias("best"),
+        F.min("candidate").alias("first"),
+    )
+    cheaper = (
+        Window.partitionBy(*keys)
+        .orderBy("best.cost", F.desc("log_prior"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    leading = best.withColumn("_above", F.max("log_prior").over(cheaper)).where(
+        "_above is null or log_prior > _above"
+    )
+    return leading.groupBy(*keys).agg(
+        F.collect_list(F.struct("log_prior", "best.cost", "best.candidate", "first")).alias("leaders")
+    )
+
+
 def best_class(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The top-scoring candidate per document, ties to the smallest label.
 
@@ -379,8 +402,48 @@ def predict(
     label_col: str = "label",
     terms_col: str = "terms",
 ) -> DataFrame:
-    """Predicted class per document: ``(keys, doc_id, label, predicted, score)``."""
-    return best_class(score_documents(model, docs, id_col, label_col, terms_col), model.keys)
+    """Predicted class per document: ``(keys, doc_id, label, predicted, score)``.
+
+    Compares the classes sharing a term with the document and the leading class for its length, which
+    gives the same result as comparing all. Rows that repeat an id and label give one prediction, the
+    best-scoring one.
+    """
+    keys = list(model.keys)
+    params = _class_parameters(model).where("log_prior is not null")
+    named = docs.select(
+        *keys,
+        F.col(id_col).alias("doc_id"),
+        F.col(label_col).alias("label"),
+        F.greatest(F.size(terms_col), F.lit(0)).alias("_len"),
+        F.col(terms_col).alias("terms"),
+    )
+    leaders = _leading_classes(params, keys)
+    lengths = named.drop("terms")
+    if keys:
+        lengths = lengths.join(F.broadcast(leaders), keys)
+    else:
+        lengths = lengths.withColumn("leaders", leaders.scalar())
+
+    def at_length(c: Column) -> Column:
+        score = c["log_prior"] - F.col("_len") * c["cost"]
+        label = F.when(F.col("_len") == 0, c["first"]).otherwise(c["candidate"])
+        return F.struct((-F.round(score, TIE_DECIMALS)).alias("order"), label.alias("candidate"), score.alias("score"))
+
+    unseen = lengths.withColumn("c", F.array_min(F.transform("leaders", at_length))).where("c is not null")
+
+    # Rows that repeat an id are summed apart.
+    rows = named.withColumn("_row", F.monotonically_increasing_id())
+    candidate = [F.col(f"c.{name}").alias(name) for name in ("candidate", "log_prior", "log_u", "w")]
+    seen = (
+        _seen_classes(model, params, rows, "terms")
+        .select(*keys, "doc_id", "label", "_len", "_row", *candidate)
+        .groupBy(*keys, "doc_id", "label", "_row", "candidate")
+        .agg(
+            (F.max("log_prior") + F.max("_len") * F.max("log_u") + _steady_sum(F.col("w"))).alias("score")
+        )
+    )
+    compared = unseen.select(*keys, "doc_id", "label", "c.candidate", "c.score").unionByName(seen.drop("_row"))
+    return best_class(compared, keys)
 
 
 def top_two(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
