@@ -103,6 +103,26 @@ def test_similar_documents(docs, rows, empty, percent, n):
     assert similar_documents(empty, percent, n).count() == 0
 
 
+@pytest.mark.parametrize(("percent", "n"), [(90, 3), (80, 5)])
+def test_long_texts_at_the_threshold(spark, percent, n):
+    """Long texts are linked to a copy with as many scattered changes as the similarity allows, not to one with one more."""
+    pairs = []
+    for k, size in enumerate((10_000, 20_000, 35_000, 50_000)):
+        # Each change replaces n of the n-grams, which makes the similarity exactly percent hundredths.
+        step = n * (100 + percent) // (100 - percent)
+        changes = size // step
+        words = [f"w{k}-{i}" for i in range(changes * step + n - 1)]
+        copy = [f"new{i}" if i % step == n else w for i, w in enumerate(words)]
+        assert sum(a != b for a, b in zip(words, copy)) == changes
+        pairs += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(copy))]
+        if k == 0:
+            copy[2 * n + 1] = "more"
+            pairs.append((100, " ".join(f"x{w}" for w in words)))
+            pairs.append((101, " ".join(f"x{w}" for w in copy)))
+    got = {r["doc_id"]: r["component_id"] for r in similar_documents(spark.createDataFrame(pairs, "doc_id long, text string"), percent, n).collect()}
+    assert got == {i: i if i >= 100 else i - i % 2 for i, _ in pairs}
+
+
 def test_repeated_passages(docs, rows, empty):
     seen, expected = set(), {}
     for i, text in sorted(dict(rows).items(), key=lambda r: (r[0] is None, r[0])):

@@ -190,13 +190,10 @@ def similar_documents(docs: DataFrame, percent: int, words: int, id_col: str = "
             )
 
     stored = materialize(source.mapInArrow(sets, f"id {kind}, n_shingles long, node long, parts array<long>"))
-    # Similar sets agree in many of their parts, sets that share a passage in a few. Where there are many
-    # parts, one in common is no reason to compare.
-    need = F.when(F.size("parts") < 16, 1).when(F.size("parts") < 60, 2).otherwise(F.floor(F.size("parts") / 20)).cast("int")
-    parts = stored.select(F.explode("parts").alias("part"), "node", need.alias("need"))
+    # Similar sets may agree in a single part, so one in common is enough to be compared.
+    parts = stored.select(F.explode("parts").alias("part"), "node")
     shared = parts.groupBy("part").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last").select("part", "hub")
-    common = parts.dropDuplicates(["part", "node"]).join(shared, "part").where("node != hub").groupBy(F.col("node").alias("a"), F.col("hub").alias("b"))
-    groups = components(common.agg(F.count(F.lit(1)).alias("n"), F.min("need").alias("need")).where("n >= need").select("a", "b"))
+    groups = components(parts.join(shared, "part").where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")))
 
     # One document stands for each set in a group; sets of small groups are searched together.
     nodes = stored.groupBy("node").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n")).join(groups, "node")
