@@ -20,6 +20,7 @@ from wordloom.llm.byte_bpe import Encoder, encode_documents, read_ranks
 from wordloom.llm.exact_dedup import block_key, documents_without_copies, exact_duplicates
 from wordloom.llm.jaccard import similar_documents
 from wordloom.llm.language_model import score_texts
+from wordloom.llm.license_templates import NOTICES
 from wordloom.llm.licenses import align, scan_licenses
 from wordloom.llm.nearest import nearest_neighbours
 from wordloom.llm.packing import pack
@@ -216,6 +217,15 @@ def test_license_notices(spark, empty):
     assert scan_licenses(empty).count() == 0
 
 
+def test_license_texts_headers_and_variants(spark):
+    """Every known text is found as itself, also with other line ends and a word changed, and unknown variants aren't named."""
+    texts = {k: (name, "\n * ".join(notice.split("\n")).replace("merchantability", "sale") + " own words follow") for k, (name, notice, _) in enumerate(NOTICES)}
+    unknown = ["Licensed under CC BY-XX 4.0", "This work is licensed under the GNU General Public License, version 9.", "Licensed under the Apache License, Version 1.1."]
+    rows = [(k, text) for k, (_, text) in texts.items()] + [(1000 + k, text) for k, text in enumerate(unknown)]
+    got = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in got) == [(k, name) for k, (name, _) in texts.items()]
+
+
 def test_toxicity_on_unseen_texts(spark, empty):
     # Made-up insults among made-up words.
     pick = random.Random(2)

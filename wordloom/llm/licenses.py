@@ -3,6 +3,9 @@
 A text and a notice are aligned on the words that occur exactly once in both. The longest increasing
 run of these anchors is kept, and the gaps between them are aligned in the same way, so changed,
 missing and added words cost only themselves. Coverage is the share of the notice's words aligned.
+
+Licenses and their versions often differ in a few words only. So each notice has a phrase that tells it
+apart, which a text must have word for word; alignment goes out from there to both sides.
 """
 
 from __future__ import annotations
@@ -16,16 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wordloom.llm.arrays import LOWER, slices, text_bytes, word_hashes, word_spans
-
-# Usual one-line notices, by SPDX identifier.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-}
+from wordloom.llm.license_templates import NOTICES
 
 NO_WORD = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
 
@@ -74,41 +68,51 @@ def align(text: list, notice: list) -> list[tuple[int, int]]:
     return sorted(out)
 
 
-def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, coverage: float = 0.8, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+def scan_licenses(docs: DataFrame, notices: list[tuple[str, str, str]] = NOTICES, coverage: float = 0.8, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per notice found: id, ``license``, ``coverage``, and the first word and the end of the passage.
 
-    Words are letters and digits in any case; their numbers count from 0. Every place of a text where
-    enough of a notice's words stand close together is aligned, so a repeated notice is found each time.
+    ``notices`` are (license, notice, a phrase of it that other licenses don't have). Words are letters and
+    digits in any case; their numbers count from 0. Every place of a text with a notice's phrase is aligned,
+    so a repeated notice is found each time.
     Where notices overlap, the one with more aligned words counts. Null and empty texts have no rows;
     repeated rows of ``docs`` are scanned each; other columns are ignored.
     """
-    templates = []
-    for name, notice in sorted(notices.items()):
-        data, offsets = text_bytes(pa.array([notice]))
+
+    def hashed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets = text_bytes(texts)
         data = LOWER[data]
-        starts, ends, _ = word_spans(data, offsets, NO_WORD)
-        templates.append((name, word_hashes(data, starts, ends)))
-    vocabulary = np.unique(np.concatenate([w for _, w in templates]))
+        starts, ends, first = word_spans(data, offsets, NO_WORD)
+        return word_hashes(data, starts, ends), first
+
+    # Notices by the first word of their phrase: license, words before the phrase, phrase, words after it.
+    templates: dict[int, list[tuple[str, list, list, list]]] = {}
+    for name, *parts in notices:
+        words, first = hashed(pa.array(parts))
+        notice, phrase = words[: first[1]].tolist(), words[first[1] :].tolist()
+        at = next((k for k in range(len(notice)) if phrase and notice[k : k + len(phrase)] == phrase), None)
+        if at is None:
+            raise ValueError(f"the phrase {parts[1]!r} is not in the notice of {name}")
+        templates.setdefault(phrase[0], []).append((name, notice[:at], phrase, notice[at + len(phrase) :]))
+    openings = np.array(sorted(templates), np.uint64)
 
     def found(words: np.ndarray, hits: np.ndarray) -> Iterator[tuple]:
-        """Notices in one text; ``hits`` are the places of its words that any notice has."""
-        passages = []
-        for name, notice in templates:
-            own = hits[np.isin(words[hits], notice)]
-            need, reach = int(np.ceil(coverage * len(notice))), len(notice) + len(notice) // 2
-            if len(own) < need:
-                continue
-            # Places from which enough words follow closely. A passage found takes those inside it.
-            close = own[: len(own) - need + 1][own[need - 1 :] - own[: len(own) - need + 1] < reach]
-            done = 0
-            for place in close.tolist():
-                if place < done:
+        """Notices in one text; ``hits`` are the places of words that open a phrase."""
+        passages, done = [], {}
+        for place in hits.tolist():
+            for template in templates[int(words[place])]:
+                name, left, phrase, right = template
+                after = place + len(phrase)
+                if place < done.get(id(template), 0) or words[place:after].tolist() != phrase:
                     continue
-                start = max(done, place - len(notice) + need)
-                pairs = align(words[start : place + reach].tolist(), notice.tolist())
-                if len(pairs) >= need:
-                    done = start + pairs[-1][0] + 1
-                    passages.append((-len(pairs), start + pairs[0][0], done, name, len(pairs) / len(notice)))
+                size = len(left) + len(phrase) + len(right)
+                start = max(done.get(id(template), 0), place - len(left) - size // 2)
+                before = align(words[start:place].tolist(), left)
+                behind = align(words[after : after + len(right) + size // 2].tolist(), right)
+                aligned = len(before) + len(phrase) + len(behind)
+                if aligned >= coverage * size:
+                    begin, end = start + before[0][0] if before else place, after + behind[-1][0] + 1 if behind else after
+                    done[id(template)] = end
+                    passages.append((-aligned, begin, end, name, aligned / size))
         taken: list[tuple[int, int]] = []
         for _, start, end, name, share in sorted(passages):
             if all(end <= a or b <= start for a, b in taken):
@@ -117,11 +121,8 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, coverage:
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
-            data, offsets = text_bytes(rows.column("text"))
-            data = LOWER[data]
-            starts, ends, first = word_spans(data, offsets, NO_WORD)
-            words = word_hashes(data, starts, ends)
-            at = np.flatnonzero(vocabulary[np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)] == words)
+            words, first = hashed(rows.column("text"))
+            at = np.flatnonzero(np.isin(words, openings))
             bounds = np.searchsorted(at, first)
             out = []
             for k in np.flatnonzero(np.diff(bounds)).tolist():
