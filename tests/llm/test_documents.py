@@ -263,6 +263,16 @@ def test_language_model_counts(docs, rows, empty):
     assert score_texts(empty, empty).count() == 0
 
 
+def test_language_model_learns_from_all_texts(spark):
+    """A style that only texts with large hashes have is learnt too: its usual word order scores better than another."""
+    rows = [(k, f"{words * 4} {k}") for k in range(5000) for words in ("zee zff zgg zhh ", "qaa qbb qcc qdd ")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    training = table.where((F.xxhash64("text") >= 0) == F.col("text").startswith("q"))
+    probes = spark.createDataFrame([(1, "qaa qbb qcc qdd " * 3), (2, "qdd qcc qbb qaa " * 3)], "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in score_texts(probes, training).collect()}
+    assert scores[1] > scores[2] + 1
+
+
 @pytest.mark.parametrize("window", [4, 7, 20])
 def test_occurrences_of_passages(window):
     """Every window that a text shares with a passage is found, none that reaches into the next text."""

@@ -7,7 +7,8 @@ likely as its count in all training texts says:
     P(word | context) = P(ending | context) * (c + 1) / (N_e + V_e + 1)
 
 with c the word's count, and N_e and V_e the tokens and distinct words with this ending. Counting is
-Spark's work and covers every training text. A bounded table of the most frequent words goes to all
+Spark's work and covers every training text. So does learning: in each round every task goes on from the
+same model over its own texts, and the models are averaged by the windows they saw. A bounded table of the most frequent words goes to all
 tasks; the occurrences of all other words find their counts in a join.
 """
 
@@ -27,8 +28,8 @@ from wordloom.session import materialize
 # The most words whose counts every task holds, at 16 bytes each.
 COMMON_WORDS = 400_000
 
-# The most texts that the attention model learns from.
-TRAINING_TEXTS = 2_000
+# Times that the attention model goes through all training texts, and the fewest steps it takes each time.
+ROUNDS, LEAST_STEPS = 2, 500
 
 # Distinct words that a task gathers before it hands on their counts.
 GATHERED_WORDS = 1_000_000
@@ -61,12 +62,6 @@ class Tokens:
         return np.where(self.codes < 0, 0, np.where(known[at] == self.codes, at + 2, 1))
 
 
-def frequent_endings(codes: np.ndarray) -> np.ndarray:
-    """The most frequent endings, sorted by their bytes."""
-    values, counts = np.unique(codes[codes >= 0], return_counts=True)
-    return np.sort(values[np.argsort(-counts, kind="stable")[: ENDINGS - 2]])
-
-
 def context_windows(endings: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(inputs, targets, token positions or -1) of overlapping windows. Each token has one position that
     isn't -1, with at least ``WINDOW - STRIDE`` tokens before it in the window where the text has them."""
@@ -137,15 +132,53 @@ class AttentionModel:
             "out": over(states, error), "bias": error.sum(axis=(0, 1)),
         }
 
-    def fit(self, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray, steps: int = 500, batch: int = 256, rate: float = 0.01) -> None:
+    def fit(self, slices_: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], passes: float, batch: int = 256, rate: float = 0.01) -> int:
+        """Learn from every window of all slices, ``passes`` times or once at least. Returns their number."""
         random = np.random.default_rng(4)
         mean, square = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
-        for step in range(1, steps + 1):
-            own = random.integers(0, len(inputs), min(batch, len(inputs)))
-            for k, g in self.gradients(inputs[own], targets[own], scored[own]).items():
-                mean[k] += 0.1 * (g - mean[k])
-                square[k] += 0.01 * (g * g - square[k])
-                self.weights[k] -= (rate * mean[k] / (1 - 0.9**step) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+        step = seen = 0
+        for inputs, targets, scored in slices_:
+            seen += len(inputs)
+            for _ in range(max(1, int(np.ceil(passes)))):
+                order = random.permutation(len(inputs))
+                for k in range(0, len(order), batch):
+                    own, step = order[k : k + batch], step + 1
+                    for name, g in self.gradients(inputs[own], targets[own], scored[own]).items():
+                        mean[name] += 0.1 * (g - mean[name])
+                        square[name] += 0.01 * (g * g - square[name])
+                        self.weights[name] -= (rate * mean[name] / (1 - 0.9**step) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+        return seen
+
+
+def learn_context(texts: DataFrame, known: np.ndarray, total: int) -> AttentionModel:
+    """An attention model of all ``texts``, which have ``total`` tokens."""
+    model = AttentionModel()
+    # Few texts are gone through more often, up to the least number of steps.
+    passes = min(LEAST_STEPS, LEAST_STEPS * 256 * STRIDE / max(1, total))
+    for number in range(1, ROUNDS + 1):
+
+        def learnt(batches: Iterator[pa.RecordBatch], start: AttentionModel = model, rate: float = 0.01 / number) -> Iterator[pa.RecordBatch]:
+            def windows() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+                for rows in slices(batches):
+                    tokens = Tokens(rows.column("text"))
+                    inputs, targets, position = context_windows(tokens.endings(known), tokens.first)
+                    yield inputs, targets, position >= 0
+
+            own = AttentionModel()
+            own.weights = {k: w.copy() for k, w in start.weights.items()}
+            if seen := own.fit(windows(), passes, rate=rate):
+                flat = np.concatenate([w.ravel() for w in own.weights.values()])
+                yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([flat.tobytes()], pa.binary())], ["seen", "weights"])
+
+        found = texts.where("text != ''").mapInArrow(learnt, "seen long, weights binary").collect()
+        if not found:
+            break
+        flat = np.average([np.frombuffer(r["weights"], np.float32) for r in found], axis=0, weights=[r["seen"] for r in found])
+        average, at = AttentionModel(), 0
+        for k, w in average.weights.items():
+            average.weights[k], at = flat[at : at + w.size].reshape(w.shape).astype(np.float32), at + w.size
+        model = average
+    return model
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -186,14 +219,9 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     """
     texts = training.select(F.col(text).alias("text"))
     counts = materialize(count_words(texts))
-    drawn = texts.where("text != ''").withColumn("by", F.xxhash64("text"))
-    last = drawn.select("by").distinct().orderBy("by").limit(TRAINING_TEXTS).agg(F.max("by")).first()[0]
-    sample = drawn.where(F.col("by") <= F.lit(last)).dropDuplicates(["by"]).toArrow().sort_by("by")
-    tokens = Tokens(sample["text"].combine_chunks())
-    known, model = frequent_endings(tokens.codes), AttentionModel()
-    inputs, targets, position = context_windows(tokens.endings(known), tokens.first)
-    if len(inputs):
-        model.fit(inputs, targets, position >= 0)
+    frequent = counts.where("code >= 0").groupBy("code").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "code").limit(ENDINGS - 2)
+    known = np.sort(np.array([r["code"] for r in frequent.collect()], np.int64))
+    model = learn_context(texts, known, counts.agg(F.sum("n")).first()[0] or 0)
 
     known_codes = F.array(*[F.lit(int(c)) for c in known]) if len(known) else F.array().cast("array<bigint>")
     by_ending = counts.groupBy(F.when(F.col("code") < 0, 0).otherwise(F.coalesce(F.nullif(F.array_position(known_codes, F.col("code")), F.lit(0)) + 1, F.lit(1))).alias("ending")).agg(
