@@ -21,6 +21,7 @@ from wordloom.functions.text import (
     path_facet,
     path_label,
 )
+from wordloom.sources.folders import by_depth, is_visible, listed_files, local_path
 
 RAW_FILE_COLUMNS = ["path", "modified", "length", "content"]
 
@@ -30,61 +31,36 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_corpus_files(spark: SparkSession, class_dirs: str | Sequence[str]) -> DataFrame:
+def read_corpus_files(spark: SparkSession, class_dirs: str | Sequence[str], recursive: bool = True) -> DataFrame:
     """Scan class folders (or whole corpus trees) into one row per file with its bytes.
 
-    Several folders are read as one scan, which is the union of the classes. Paths come back
-    percent-decoded, exactly as stored on disk. The scan splits into tasks by file size, so many small
-    files pack together and a large tree spreads over the cluster. Spark's file scan skips zero-byte
-    files; they are documents too (empty ones), so they are listed separately and added back.
+    Several folders are read as one scan, which is the union of the classes; patterns are allowed, and
+    ``exact_path`` protects names that look like one. Without ``recursive`` only files right in the
+    folders count. Hidden files and folders are passed over. Paths come back exactly as stored on disk.
+    The scan splits into tasks by file size, so many small files pack together and a large tree spreads
+    over the cluster. Empty files are documents too; Spark does not open them, so they come without a
+    modification time.
     """
-    dirs = [class_dirs] if isinstance(class_dirs, str) else list(class_dirs)
-    raw = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(dirs)
-    )
-    scanned = raw.select(
-        F.regexp_replace(F.col("path"), "^file:", "").alias("path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified"),
-        F.col("length"),
-        F.col("content"),
-    )
-    empty = _zero_byte_files(spark, dirs)
-    if not empty:
-        return scanned
-    extra = spark.createDataFrame(
-        [(p, m) for p, m in empty], "path string, modified_ms long"
-    ).select(
-        "path",
-        F.timestamp_millis("modified_ms").cast("timestamp_ntz").alias("modified"),
-        F.lit(0).cast("bigint").alias("length"),
-        F.lit(b"").cast("binary").alias("content"),
-    )
-    return scanned.unionByName(extra)
-
-
-def _zero_byte_files(spark: SparkSession, dirs: list[str]) -> list[tuple[str, int]]:
-    """(path, modification time in ms) of every zero-byte file below the folders.
-
-    Uses the Hadoop file system listing, the same listing the scan itself performs on the driver.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    found = []
-    for d in dirs:
-        pattern = jvm.org.apache.hadoop.fs.Path(d)
-        system = pattern.getFileSystem(conf)
-        waiting = [system.listFiles(root.getPath(), True) for root in system.globStatus(pattern) or []]
-        while waiting:
-            if not waiting[-1].hasNext():
-                waiting.pop()
-                continue
-            status = waiting[-1].next()
-            # Like Spark's own scan, pass over markers such as _SUCCESS.
-            if status.getLen() == 0 and status.getPath().getName()[0] not in "._":
-                path = status.getPath().toUri().getPath()
-                found.append((path, status.getModificationTime()))
+    found = None
+    for depth, folders in by_depth(spark, class_dirs).items():
+        raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folders)
+        seen = is_visible(F.col("path"), depth, recursive)
+        scanned = raw.select(
+            local_path(F.col("path")).alias("path"),
+            F.col("modificationTime").cast("timestamp_ntz").alias("modified"),
+            F.col("length"),
+            F.col("content"),
+        ).where(seen)
+        empty = listed_files(raw).where(seen).join(scanned.select("path"), "path", "left_anti").select(
+            "path",
+            F.lit(None).cast("timestamp_ntz").alias("modified"),
+            F.lit(0).cast("bigint").alias("length"),
+            F.lit(b"").cast("binary").alias("content"),
+        )
+        files = scanned.unionByName(empty)
+        found = files if found is None else found.unionByName(files)
+    if found is None:
+        raise ValueError("no folder is given")
     return found
 
 

@@ -7,18 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordloom.sources.folders import by_depth, decoded_path, is_visible
+
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """One row per line of the given files or folders: (path, line).
+    """One row per line of the given files or of all files below the given folders: (path, line).
 
     Line ends are LF, CRLF or CR, as Hadoop's line reader accepts them; the break is not part of the
-    line. Files split across tasks by size.
+    line. One byte-order mark at the start of a file is dropped, and invalid bytes become U+FFFD, which
+    gives the same text as decoding the whole file. Hidden files and folders are passed over. Large
+    files split across tasks, so no file has to fit in memory.
     """
-    dirs = [paths] if isinstance(paths, str) else list(paths)
-    df = spark.read.option("recursiveFileLookup", "true").text(dirs)
-    # The metadata path is percent-encoded; '+' must survive url_decode, which reads it as a space.
-    encoded = F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B")
-    return df.select(
-        F.regexp_replace(F.url_decode(encoded), "^file:", "").alias("path"),
-        F.col("value").alias("line"),
-    )
+    found = None
+    for depth, folders in by_depth(spark, paths).items():
+        text = spark.read.option("recursiveFileLookup", "true").text(folders)
+        lines = text.select(decoded_path(F.col("_metadata.file_path")).alias("path"), F.make_valid_utf8("value").alias("line"))
+        lines = lines.where(is_visible(F.col("path"), depth))
+        found = lines if found is None else found.unionByName(lines)
+    if found is None:
+        raise ValueError("no path is given")
+    return found
