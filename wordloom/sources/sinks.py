@@ -53,10 +53,15 @@ def write_table(
     sorted: reading the parts in name order gives the sorted table. The range boundaries come from a
     sampling pass; with adaptive execution the upstream shuffle stages are materialized once and
     both the sampling pass and the sort read their output, so no stored copy is needed first.
+
+    A partitioned table's rows are brought together by partition before they are written, so the number
+    of files follows the data and not tasks times partitions; adaptive execution splits large partitions.
     """
     if fmt not in FORMATS:
         raise ValueError(f"unknown format {fmt!r}; use one of {list(FORMATS)}")
     out = df.orderBy(*sort_by) if sort_by else df
+    if partition_by and not sort_by:
+        out = df.hint("rebalance", *map(F.col, partition_by))
     if fmt == "parquet":
         writer = out.write.mode(_mode(overwrite))
         if partition_by:
@@ -74,6 +79,18 @@ def write_counts(df: DataFrame, path: str, fmt: str = "parquet", overwrite: bool
     write_table(df.select("word", "n"), path, fmt, sort_by=["word"], overwrite=overwrite)
 
 
+def write_count_lines(df: DataFrame, path: str, overwrite: bool = False) -> None:
+    """Word counts as text lines ``word<TAB>n``, sorted by word. Words may hold tabs: the count follows the last one."""
+    df.orderBy("word").select(F.concat_ws("\t", "word", F.col("n").cast("string"))).write.mode(_mode(overwrite)).text(path)
+
+
+def read_count_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The (word, n) rows that ``write_count_lines`` stored."""
+    tab = F.length("value") - F.length(F.substring_index("value", "\t", -1))
+    return spark.read.option("lineSep", "\n").text(path).select(
+        F.substring("value", F.lit(1), tab - 1).alias("word"), F.substring_index("value", "\t", -1).cast("bigint").alias("n"))
+
+
 def save_model(
     model: NaiveBayesModel, path: str, fmt: str = "parquet", overwrite: bool = False
 ) -> None:
