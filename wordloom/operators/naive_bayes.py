@@ -131,6 +131,18 @@ def fit(
     )
 
 
+def merged(old: NaiveBayesModel, new: NaiveBayesModel) -> NaiveBayesModel:
+    """The model of both models' training documents, with the settings of ``old``."""
+    keys = list(old.keys)
+    return NaiveBayesModel(
+        old.class_counts.unionByName(new.class_counts)
+        .groupBy(*keys, "label").agg(F.sum("n_docs").cast("bigint").alias("n_docs")),
+        old.term_counts.unionByName(new.term_counts)
+        .groupBy(*keys, "label", "term").agg(F.sum("n").cast("bigint").alias("n")),
+        old.weighting, old.smoothing, old.tokenizer, old.keys,
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Model statistics
 # ---------------------------------------------------------------------------------------------
