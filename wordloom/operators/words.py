@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import space_words
+from wordloom.session import materialize
 
 
 def line_words(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -74,6 +75,62 @@ def normalized_word_count(lines: DataFrame, line_col: str = "line") -> DataFrame
     return cleaned.where(F.col("word") != "").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def normalized_words(texts: DataFrame, text_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+    """The words of ``normalized_word_count`` in their order, one row per text: (keep columns, words)."""
+    pieces = F.split(nfc(F.col(text_col)), _WHITE_SPACE, -1)
+    cleaned = F.transform(pieces, lambda w: F.lower(F.regexp_replace(w, _EDGE_PUNCTUATION, "")))
+    words = F.filter(cleaned, lambda w: w != "")
+    # Through explode the array is made once, however often it is used after.
+    return texts.select(*keep, F.explode(F.array(words)).alias("words")).where("words is not null")
+
+
+def word_pairs(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Counts and lift of all pairs of neighbouring words of a line.
+
+    Returns (left_word, right_word, n, left_n, right_n, lift): ``left_n`` and ``right_n`` count the pairs
+    that start or end with the same word, and a lift above 1 means that the two words meet more often
+    than by chance. Words are normalized as in ``normalized_word_count``.
+    """
+    others = F.greatest(F.size("words") - 1, F.lit(0))
+    neighbours = F.arrays_zip(F.slice("words", 1, others).alias("left_word"), F.slice("words", 2, others).alias("right_word"))
+    pairs = normalized_words(lines, line_col).select(F.inline(neighbours))
+    counts = materialize(pairs.groupBy("left_word", "right_word").agg(F.count(F.lit(1)).alias("n")))
+    # All other figures follow from the distinct pairs: each adds its count to both of its words.
+    sides = [F.struct(F.lit(side).alias("side"), F.col(f"{side}_word").alias("word"), "n") for side in ("left", "right")]
+    totals = counts.select(F.inline(F.array(*sides))).groupBy("side", "word").agg(F.sum("n").alias("total"))
+    total = lambda side: totals.where(F.col("side") == side).select(F.col("word").alias(f"{side}_word"), F.col("total").alias(f"{side}_n"))
+    all_pairs = counts.agg(F.sum("n")).first()[0] or 0
+    return counts.join(total("left"), "left_word").join(total("right"), "right_word").select(
+        "left_word", "right_word", "n", "left_n", "right_n",
+        (F.col("n").cast("double") * all_pairs / (F.col("left_n").cast("double") * F.col("right_n"))).alias("lift"))
+
+
+def weekly_trends(texts: DataFrame, text_col: str, time_col: str) -> DataFrame:
+    """How often each word occurs from week to week: (week, word, n, share, previous_n, growth).
+
+    ``week`` is a Monday. A week that has any words lists those of its own and of the seven days before;
+    ``growth`` compares a word's share of all words with its share then, and is null for new words.
+    """
+    day = F.to_date(time_col)
+    words = normalized_words(texts.withColumn("_week", F.date_sub(day, F.weekday(day))), text_col, ("_week",))
+    counts = words.select(F.col("_week").alias("week"), F.explode("words").alias("word")).groupBy("week", "word").agg(F.count(F.lit(1)).alias("n"))
+
+    def with_previous(rows: DataFrame, *keys: str) -> DataFrame:
+        """Each row's count for its own week and, as the previous one, for the next."""
+        none = F.lit(0).cast("long")
+        own = F.struct("week", *keys, "n", none.alias("previous_n"))
+        following = F.struct(F.date_add("week", 7).alias("week"), *keys, none.alias("n"), F.col("n").alias("previous_n"))
+        return rows.select(F.inline(F.array(own, following))).groupBy("week", *keys).agg(F.sum("n").alias("n"), F.sum("previous_n").alias("previous_n"))
+
+    counts = materialize(counts)
+    weeks = with_previous(counts.groupBy("week").agg(F.sum("n").alias("n"))).where("n > 0").select("week", F.col("n").alias("_all"), F.col("previous_n").alias("_all_before"))
+    share = F.col("n") / F.col("_all")
+    # One row a week, however many texts there are.
+    return with_previous(counts, "word").join(F.broadcast(weeks), "week").select(
+        "week", "word", "n", share.alias("share"), "previous_n",
+        F.try_divide(share, F.try_divide(F.col("previous_n"), F.col("_all_before"))).alias("growth"))
+
+
 def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     """The k most frequent words, ties by word in code point order: (rank, word, n).
 

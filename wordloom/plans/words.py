@@ -90,3 +90,8 @@ def approx_distinct_words(spark: SparkSession, tables: str) -> DataFrame:
 def approx_top_words(spark: SparkSession, tables: str) -> DataFrame:
     """Heavy-hitter words with bounded memory: (word, n_est)."""
     return W.approx_top_words(_lines(spark, tables))
+
+
+def word_pair_associations(spark: SparkSession, tables: str) -> DataFrame:
+    """Neighbouring words of all text lines, and how much more often than by chance they meet."""
+    return W.word_pairs(_lines(spark, tables))
