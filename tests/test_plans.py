@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from wordloom.operators import joins
+from wordloom.operators import naive_bayes as nb
 from wordloom.plans import classification as C
 from wordloom.plans import corpus as K
 from wordloom.plans import words as W
+from wordloom.plans.common import split_documents
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -33,16 +38,21 @@ def test_path_only_jobs_do_not_read_bodies(spark, sf0001):
         assert "content" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_scoring_never_broadcasts_the_document_side(spark, sf0001):
-    from wordloom.plans.common import split_documents
-    from wordloom.operators import naive_bayes as nb
-
+@pytest.mark.parametrize("limit, join", [(joins.BROADCAST_BYTES, "BroadcastHashJoin"), (-1, "SortMergeJoin")])
+def test_scoring_follows_the_size_of_the_model(spark, sf0001, monkeypatch, limit, join):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
     docs = split_documents(spark, sf0001)
     model = nb.fit(docs.where("split = 'train'"))
-    scores = nb.score_documents(model, docs.where("split = 'test'"))
-    scores.count()
-    plan = _plan(scores)
-    assert "ShuffledHashJoin" in plan
-    for line in plan.splitlines():
-        if "BroadcastExchange" in line:
-            assert "term" not in line
+    for scored in (nb.score_documents(model, docs.where("split = 'test'")), nb.predict(model, docs.where("split = 'test'"))):
+        plan = _plan(scored)
+        assert [line for line in plan.splitlines() if join in line and "term" in line]
+        # The side that is sent to every task, or hashed, is never the documents: those are told by doc_id.
+        assert not re.search(r"BuildLeft|ShuffledHashJoin", plan)
+        if join == "SortMergeJoin":
+            assert "HashedRelationBroadcastMode" not in plan
+
+
+def test_totals_meet_term_counts_where_they_are(spark, sf0001):
+    model = nb.fit(split_documents(spark, sf0001).where("split = 'train'"))
+    plan = _plan(nb.term_likelihoods(model))
+    assert not re.search(r"hashpartitioning\(label#\d+, \d+\)", plan)

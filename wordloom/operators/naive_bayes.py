@@ -20,8 +20,8 @@ so only (document, term) rows whose term the model knows are joined. Every known
 class's score, so a prediction compares only the classes that share a term with the document and the
 best class by prior and length; the other classes are never listed for it. The join is on the term alone,
 against a model table with one row per term that lists the classes knowing it; the class list of a
-term is bounded by the number of classes, a hot term does not multiply rows before the join, and
-adaptive execution splits a hot term's partition when a term is very common.
+term is bounded by the number of classes, and a hot term does not multiply rows before the join. A model
+that fits goes to every task, so documents are not shuffled to meet it (see ``join_by_size``).
 
 Every operator accepts ``keys``: extra columns that identify independent models (cross-validation
 folds, split seeds, training fractions). One pass then trains and scores all of them together, with
@@ -36,6 +36,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordloom.operators.joins import join_by_size
+from wordloom.session import materialize
+
 
 WEIGHTINGS = ("document", "occurrence")
 SMOOTHINGS = ("plus_one", "laplace")
@@ -216,8 +219,8 @@ def term_likelihoods(model: NaiveBayesModel) -> DataFrame:
     plus_one: (n+1)/N_c, which need not sum to 1 and may exceed 1. laplace: (n+1)/(N_c+V).
     """
     keys = list(model.keys)
-    totals = class_term_totals(model.term_counts, keys)
-    with_totals = model.term_counts.join(totals, keys + ["label"])
+    totals = materialize(class_term_totals(model.term_counts, keys))
+    with_totals = join_by_size(model.term_counts, totals, keys + ["label"])
     if model.smoothing == "plus_one":
         denom = F.col("class_total")
     else:
@@ -259,7 +262,7 @@ def laplace_likelihood_table(model: NaiveBayesModel) -> DataFrame:
 
 
 def _class_parameters(model: NaiveBayesModel) -> DataFrame:
-    """Per (keys, class): ln prior, ln u_c (the unseen likelihood) and ln of the seen denominator.
+    """Per (keys, class): ln prior, ln u_c (the unseen likelihood) and ln of the seen denominator, stored.
 
     Without any training term ln u_c is 0, so that priors alone decide.
     """
@@ -275,20 +278,20 @@ def _class_parameters(model: NaiveBayesModel) -> DataFrame:
     else:
         log_u = -F.ln(n_c + F.col("vocabulary"))
         log_denom = F.ln(n_c + F.col("vocabulary"))
-    return params.select(
+    return materialize(params.select(
         *keys,
         F.col("label").alias("candidate"),
         F.ln("prior").alias("log_prior"),
         F.coalesce(log_u, F.lit(0.0)).alias("log_u"),
         log_denom.alias("log_denom"),
-    )
+    ))
 
 
 def _term_weights(model: NaiveBayesModel, params: DataFrame) -> DataFrame:
     """One row per (keys, term): the classes that saw the term, with ln L(c,t) - ln u_c as ``w``."""
     keys = list(model.keys)
-    weighted = model.term_counts.join(
-        params.withColumnRenamed("candidate", "label"), keys + ["label"]
+    weighted = join_by_size(
+        model.term_counts, params.withColumnRenamed("candidate", "label"), keys + ["label"]
     ).select(
         *keys,
         "term",
@@ -308,15 +311,14 @@ def _seen_classes(
     """The columns of ``docs`` but the terms, and ``c``: one row per term occurrence and class knowing it.
 
     Every occurrence is joined as it is: summing its weight per (document, class) after the join equals
-    tf * weight, and skipping a per-document count saves a shuffle of the terms. The occurrence side
-    grows with the documents and an explode hides its size from the static planner, so the join is
-    pinned to a shuffled hash join that builds on the per-term model rows (one row per term); adaptive
-    execution still splits a hot term's partition.
+    tf * weight, and skipping a per-document count saves a shuffle of the terms. The table of terms is
+    stored, and its size decides how the occurrences meet it; the documents are never broadcast.
     """
     kept = [c for c in docs.columns if c != terms_col]
     occurrences = docs.select(*kept, F.explode(terms_col).alias("term"))
-    weights = _term_weights(model, params).hint("shuffle_hash")
-    return occurrences.join(weights, [*model.keys, "term"]).select(*kept, F.explode("classes").alias("c"))
+    weights = materialize(_term_weights(model, params))
+    row_bytes = F.octet_length("term") + 100 * (F.size("classes") + 1)
+    return join_by_size(occurrences, weights, [*model.keys, "term"], row_bytes=row_bytes).select(*kept, F.explode("classes").alias("c"))
 
 
 def _steady_sum(part: Column) -> Column:
