@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 from wordloom.functions.text import split_hash, split_side
 
 
+# Larger tables are never shuffled only to use more cores.
+SPREAD_BYTES = 1 << 30
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when it arrives in fewer partitions than there are cores.
+    """Spread the scan of a small table over the cluster when it arrives in fewer partitions than there are cores.
 
-    A small table stored as one row group is read by one task; re-partitioning it round-robin lets
-    tokenizing use every core. A large, already split input is left untouched (no extra shuffle).
+    A table stored as one row group is read by one task; re-partitioning it round-robin lets tokenizing
+    use every core. A table of more than ``SPREAD_BYTES``, or one that is split already, stays as it is.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    small = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= SPREAD_BYTES
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if small and df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 

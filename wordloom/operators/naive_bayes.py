@@ -39,7 +39,6 @@ from pyspark.sql import functions as F
 from wordloom.operators.joins import join_by_size
 from wordloom.session import materialize
 
-
 WEIGHTINGS = ("document", "occurrence")
 SMOOTHINGS = ("plus_one", "laplace")
 # Scores are compared after rounding to this many decimals: logarithms of equal products can differ

@@ -37,9 +37,6 @@ from wordloom.sources.sinks import (
     write_split,
 )
 
-SCORE_DECIMALS = 4
-
-
 # Reference SQL (DuckDB) for the split and document-count queries, used by the tests.
 TRAIN_TEST_ASSIGNMENT_SQL = """
 WITH s AS (SELECT string_split(regexp_replace(regexp_replace(path, '/+$', ''), '^/', ''), '/') AS seg
@@ -214,7 +211,7 @@ def document_class_scores(spark: SparkSession, tables: str) -> DataFrame:
     docs = split_documents(spark, tables)
     model = materialize_model(nb.fit(docs.where(F.col("split") == "train")))
     scores = nb.score_documents(model, docs.where(F.col("split") == "test"))
-    return scores.select("doc_id", "label", "candidate", F.round("score", SCORE_DECIMALS).alias("score"))
+    return scores.select("doc_id", "label", "candidate", "score")
 
 
 def score_margin_review(spark: SparkSession, tables: str, threshold: float = 1.0) -> DataFrame:
@@ -224,7 +221,7 @@ def score_margin_review(spark: SparkSession, tables: str, threshold: float = 1.0
     scores = nb.score_documents(model, docs.where(F.col("split") == "test"))
     return nb.top_two(scores).where(F.col("margin") < threshold).select(
         "doc_id", "label", "predicted", "runner_up",
-        F.round("margin", SCORE_DECIMALS).alias("margin"),
+        "margin",
     )
 
 
@@ -255,6 +252,12 @@ def unseen_term_rate(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def _predict_files(model: nb.NaiveBayesModel, docs: DataFrame) -> DataFrame:
+    """Predictions with the file names, which are carried through scoring as a part of the id."""
+    named = docs.select(F.struct("doc_id", "doc_name").alias("file"), "label", "terms")
+    return nb.predict(model, named, id_col="file").select("label", "doc_id.doc_name", "predicted", "doc_id.doc_id")
+
+
 def _classify(
     spark: SparkSession,
     tables: str,
@@ -277,8 +280,7 @@ def _classify(
     model = nb.fit(docs.where(F.col("split") == "train"), weighting=weighting, smoothing=smoothing)
     save_model(model, f"{folder}/model", "parquet", overwrite)
     stored = load_model(spark, f"{folder}/model")
-    test = docs.where(F.col("split") == "test").select("doc_id", "label", "doc_name", "terms")
-    predicted = nb.predict(stored, test).join(test.select("doc_id", "doc_name"), "doc_id")
+    predicted = _predict_files(stored, docs.where(F.col("split") == "test"))
     write_predictions(
         predicted.select("label", "doc_name", "predicted", "doc_id"),
         f"{folder}/predictions", overwrite=overwrite,
@@ -400,8 +402,7 @@ def deduplicated_training_job(
     model = nb.fit(train)
     save_model(model, f"{folder}/model", "parquet", overwrite)
     stored = load_model(spark, f"{folder}/model")
-    test = docs.where(F.col("split") == "test").select("doc_id", "label", "doc_name", "terms")
-    predicted = nb.predict(stored, test).join(test.select("doc_id", "doc_name"), "doc_id")
+    predicted = _predict_files(stored, docs.where(F.col("split") == "test"))
     write_predictions(
         predicted.select("label", "doc_name", "predicted", "doc_id"), f"{folder}/predictions",
         overwrite=overwrite,
@@ -417,26 +418,23 @@ def deduplicated_training_job(
 def mode_comparison(spark: SparkSession, tables: str) -> DataFrame:
     """Accuracy of the four weighting x smoothing combinations on the same split.
 
-    Both weightings are trained in one pass: the training terms are counted once per weighting
-    under a ``weighting`` model key, and each smoothing reuses those counts.
+    The weightings are two keys of one model, so one pass trains both, and one more for each smoothing
+    scores the test documents with both.
     """
-    docs = split_documents(spark, tables)
-    train = docs.where(F.col("split") == "train")
-    test = docs.where(F.col("split") == "test").select("doc_id", "label", "terms")
-    results = []
-    for weighting in nb.WEIGHTINGS:
-        model = materialize_model(nb.fit(train, weighting=weighting))
-        for smoothing in nb.SMOOTHINGS:
-            preds = nb.predict(model.with_smoothing(smoothing), test)
-            results.append(
-                accuracy(preds).select(
-                    F.lit(weighting).alias("weighting"), F.lit(smoothing).alias("smoothing"), "*"
-                )
-            )
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    weightings = F.explode(F.array(*map(F.lit, nb.WEIGHTINGS))).alias("weighting")
+    docs = split_documents(spark, tables).select("*", weightings)
+    # Counting each term of a document once makes occurrences documents.
+    terms = F.when(F.col("weighting") == "document", F.array_distinct("terms")).otherwise(F.col("terms"))
+    train = docs.where(F.col("split") == "train").withColumn("terms", terms)
+    model = materialize_model(nb.fit(train, weighting="occurrence", keys=["weighting"]))
+    test = docs.where(F.col("split") == "test").select("weighting", "doc_id", "label", "terms")
+    found = None
+    for smoothing in nb.SMOOTHINGS:
+        result = accuracy(nb.predict(model.with_smoothing(smoothing), test), ["weighting"])
+        rows = spark.range(1).select(weightings).join(result, "weighting", "left").select(
+            "weighting", F.lit(smoothing).alias("smoothing"), *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("test_docs", "correct")], "accuracy")
+        found = rows if found is None else found.unionByName(rows)
+    return found
 
 
 def _complement_counts(counts: DataFrame, value: str, by: list[str], key: str, n_keys: int) -> DataFrame:
