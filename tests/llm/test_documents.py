@@ -255,12 +255,12 @@ def test_language_model_counts(docs, rows, empty):
             counts[w] = counts.get(w, 0) + 1
     total = sum(counts.values())
     texts = dict(rows)
-    for r in score_texts(docs, training).collect():
+    for r in score_texts(docs, training, RANKS).collect():
         own = [*words_of((texts[r["doc_id"]] or "").lower()), None]
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(own), sum(w in counts for w in own), total)
         assert r["base_score"] == pytest.approx(sum(np.log10((counts.get(w, 0) + 1) / (total + len(counts) + 1)) for w in own))
         assert r["score"] < 0
-    assert score_texts(empty, empty).count() == 0
+    assert score_texts(empty, empty, RANKS).count() == 0
 
 
 def test_language_model_learns_from_all_texts(spark):
@@ -269,7 +269,7 @@ def test_language_model_learns_from_all_texts(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string")
     training = table.where((F.xxhash64("text") >= 0) == F.col("text").startswith("q"))
     probes = spark.createDataFrame([(1, "qaa qbb qcc qdd " * 3), (2, "qdd qcc qbb qaa " * 3)], "doc_id long, text string")
-    scores = {r["doc_id"]: r["score"] for r in score_texts(probes, training).collect()}
+    scores = {r["doc_id"]: r["score"] for r in score_texts(probes, training, RANKS).collect()}
     assert scores[1] > scores[2] + 1
 
 

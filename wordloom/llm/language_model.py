@@ -1,20 +1,25 @@
-"""Log probabilities of texts from a small causal self-attention model and exact word counts.
+"""Log probabilities of texts from a causal self-attention model over subword ids and exact word counts.
 
-The model reads the endings of words, the subwords that tell most about language and grammar, and
-predicts the next word's ending from up to a window of earlier ones. Within an ending, a word is as
-likely as its count in all training texts says:
+Every word is spelled in a small byte-level vocabulary, so there is no word that the model can't read. At
+each place the model sees up to a window of earlier words, each as the sum of the vectors of its subword
+ids, and predicts the last subword of the next word, which tells most about language and grammar. How likely
+the word is among those that end so, its count in all training texts says:
 
-    P(word | context) = P(ending | context) * (c + 1) / (N_e + V_e + 1)
+    P(word | context) = P(last subword | context) * (c + 1) / (N_l + V_l + 1)
 
-with c the word's count, and N_e and V_e the tokens and distinct words with this ending. Counting is
-Spark's work and covers every training text. So does learning: in each round every task goes on from the
-same model over its own texts, and the models are averaged by the windows they saw. A bounded table of the most frequent words goes to all
-tasks; the occurrences of all other words find their counts in a join.
+with c the word's count, and N_l and V_l the tokens and distinct words that end with this subword. The
+model starts from the frequencies of last subwords, so before it has learnt anything it is the plain word
+count. It learns from each training text once: the texts are dealt to a fixed number of steps by hash, and
+in every step all tasks add up their gradients at the same weights. How a table is partitioned therefore
+changes a score by rounding at most. A bounded table of the most frequent words goes to all tasks; the
+occurrences of all other words find their counts in a join.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -23,179 +28,243 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.llm.arrays import LOWER, signed, slices, text_bytes, word_hashes, word_spans
+from wordloom.llm.byte_bpe import Vocabulary, read_ranks
 from wordloom.session import materialize
 
 # The most words whose counts every task holds, at 16 bytes each.
 COMMON_WORDS = 400_000
 
-# Times that the attention model goes through all training texts, and the fewest steps it takes each time.
-ROUNDS, LEAST_STEPS = 2, 500
+# Steps in which the attention model goes through all training texts, and its learning rate in the first.
+STEPS, RATE = 64, 0.03
 
-# Distinct words that a task gathers before it hands on their counts.
+# Distinct words that a task gathers before it hands on their counts, or whose spelling it remembers.
 GATHERED_WORDS = 1_000_000
 
-ENDINGS, WINDOW, STRIDE, WIDTH = 64, 32, 16, 16
+# Subword ids in use: ``SIDE`` groups of ``SIDE``. Predicting the group and then the id in it takes two short sums.
+SIDE = 32
+SUBWORDS = SIDE * SIDE
 
-# Stands for the end of a text among the word hashes.
+WINDOW, STRIDE, WIDTH = 32, 16, 16
+
+# Windows that go through the model together.
+BATCH = 1024
+
+# Stands for the end of a text among the word hashes. It is spelled as a line feed, which no word holds.
 END = np.uint64(0x9E3779B97F4A7C15)
 
 
+@cache
+def small_vocabulary(ranks: str) -> Vocabulary:
+    """The first ``SUBWORDS`` ids of a rank file. Each merges from earlier ones, so they are a vocabulary too."""
+    whole = read_ranks(ranks)
+    pairs = [(pair >> 32, pair & 0xFFFFFFFF, order, merged) for pair, (order, merged) in whole.by_pair.items() if merged < SUBWORDS]
+    return Vocabulary.build(whole.tokens[:SUBWORDS], whole.single.tolist(), pairs)
+
+
+class Speller:
+    """Subword ids of words, remembered from one slice of texts to the next."""
+
+    def __init__(self, ranks: str):
+        self.vocabulary = small_vocabulary(ranks)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = {int(END): 0}
+        self.ids, self.starts = self.vocabulary.single[[ord("\n")]], np.array([0, 1])
+
+    def spell(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of distinct words in a row, and the place of each word's first id."""
+        if len(self.known) > GATHERED_WORDS:
+            self._forget()
+        keys = hashes.tolist()
+        new = [k for k, key in enumerate(keys) if key not in self.known]
+        if new:
+            pieces = [b" " + data[a:b].tobytes() for a, b in zip(starts[new].tolist(), ends[new].tolist())]
+            ids, sizes = self.vocabulary.merge(pieces)
+            self.known.update(zip((keys[k] for k in new), range(len(self.known), len(self.known) + len(new))))
+            self.ids = np.concatenate([self.ids, ids])
+            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+        slot = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))
+        first, sizes = self.starts[slot], self.starts[slot + 1] - self.starts[slot]
+        own = np.cumsum(sizes) - sizes
+        return self.ids[np.repeat(first - own, sizes) + np.arange(sizes.sum())], own
+
+
 class Tokens:
-    """Word hashes and endings of some texts, each closed by an end."""
+    """The words of some texts, each text closed by an end: ``word`` says which of the distinct ones each is.
 
-    def __init__(self, texts: pa.Array):
+    The first distinct word is the end. ``ids`` and ``starts`` spell the distinct words, ``last`` has the last
+    subword of each.
+    """
+
+    def __init__(self, texts: pa.Array, speller: Speller):
         data, offsets = text_bytes(texts)
         data = LOWER[data]
         starts, ends, first = word_spans(data, offsets)
-        hashes = word_hashes(data, starts, ends)
-        code, size = np.zeros(len(starts), np.int64), ends - starts
-        for back in (1, 2, 3):
-            code = code << 8 | np.where(size >= back, data[np.maximum(ends - back, 0)] if len(data) else 0, 0)
-        self.hashes, self.codes = np.insert(hashes, first[1:], END), np.insert(code, first[1:], -1)
+        word, distinct = pd.factorize(np.r_[END, word_hashes(data, starts, ends)])
+        at = np.zeros(len(distinct), np.int64)
+        at[word[1:]] = np.arange(len(starts))
+        self.ids, self.starts = speller.spell(distinct, data, np.r_[starts, 0][at], np.r_[ends, 0][at])
+        self.last = self.ids[np.r_[self.starts[1:], len(self.ids)] - 1]
+        self.distinct, self.word = distinct, np.insert(word[1:], first[1:], 0)
         self.first = first + np.arange(len(first))
 
-    def endings(self, known: np.ndarray) -> np.ndarray:
-        """0 for the end, 1 for an ending that isn't among the sorted ``known`` ones, else from 2 on."""
-        if not len(known):
-            return np.where(self.codes < 0, 0, 1)
-        at = np.minimum(np.searchsorted(known, self.codes), len(known) - 1)
-        return np.where(self.codes < 0, 0, np.where(known[at] == self.codes, at + 2, 1))
 
+def context_windows(words: np.ndarray, first: np.ndarray, stride: int = STRIDE) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Batches of overlapping windows: the word before each place, which places are scored, and their tokens.
 
-def context_windows(endings: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(inputs, targets, token positions or -1) of overlapping windows. Each token has one position that
-    isn't -1, with at least ``WINDOW - STRIDE`` tokens before it in the window where the text has them."""
+    Each token is scored in one window, with at least ``WINDOW - stride`` tokens before it there where the
+    text has them.
+    """
     lengths = np.diff(first)
-    counts = 1 + np.maximum(0, -(-(lengths - WINDOW) // STRIDE))
+    counts = 1 + np.maximum(0, -(-(lengths - WINDOW) // stride))
     text = np.repeat(np.arange(len(lengths)), counts)
     number = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
-    at = (first[text] + number * STRIDE)[:, None] + np.arange(WINDOW)
-    inside = at < first[text + 1][:, None]
-    at = np.where(inside, at, 0)
-    inputs = np.where(at > first[text][:, None], endings[at - 1], 0)
-    scored = inside & ((number == 0)[:, None] | (np.arange(WINDOW) >= WINDOW - STRIDE))
-    return inputs, np.where(inside, endings[at], 0), np.where(scored, at, -1)
+    for k in range(0, len(text), BATCH):
+        own, later = text[k : k + BATCH], number[k : k + BATCH, None] > 0
+        at = (first[own] + number[k : k + BATCH] * stride)[:, None] + np.arange(WINDOW)
+        inside = at < first[own + 1][:, None]
+        before = np.where(inside & (at > first[own][:, None]), words[np.where(inside, at, 0) - 1], 0)
+        scored = inside & (~later | (np.arange(WINDOW) >= WINDOW - stride))
+        yield before, scored, at[scored]
+
+
+def _choose(states: np.ndarray, weights: np.ndarray, prior: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log probabilities of the chosen columns, and the gradient of their sum's opposite by the logits."""
+    logits = states @ weights
+    logits += prior
+    logits -= logits.max(axis=1, keepdims=True)
+    rows = np.arange(len(chosen))
+    found = logits[rows, chosen]
+    np.exp(logits, out=logits)
+    total = logits.sum(axis=1)
+    logits /= total[:, None]
+    logits[rows, chosen] -= 1
+    return found - np.log(total), logits
 
 
 class AttentionModel:
-    """One layer of causal self-attention over learnt embeddings and positions, trained with Adam."""
+    """One layer of causal self-attention over words spelled in subword ids.
+
+    ``mass`` is the weight of each last subword in the training texts, above 0.
+    """
 
-    def __init__(self, seed: int = 3):
+    def __init__(self, mass: np.ndarray, seed: int = 3):
         random = np.random.default_rng(seed)
         draw = lambda *shape: (random.standard_normal(shape) * 0.15).astype(np.float32)
         self.weights = {
-            "token": draw(ENDINGS, WIDTH), "place": draw(WINDOW, WIDTH), "query": draw(WIDTH, WIDTH), "key": draw(WIDTH, WIDTH),
-            "value": draw(WIDTH, WIDTH), "out": draw(WIDTH, ENDINGS), "bias": np.zeros(ENDINGS, np.float32),
+            "token": draw(SUBWORDS, WIDTH), "place": draw(WINDOW, WIDTH), "query": draw(WIDTH, WIDTH), "key": draw(WIDTH, WIDTH),
+            "value": draw(WIDTH, WIDTH), "group": np.zeros((WIDTH, SIDE), np.float32), "member": np.zeros((SIDE, WIDTH, SIDE), np.float32),
         }
+        mass = mass.reshape(SIDE, SIDE)
+        self.group_prior = np.log(mass.sum(axis=1) / mass.sum()).astype(np.float32)
+        self.member_prior = np.log(mass / mass.sum(axis=1, keepdims=True)).astype(np.float32)
         self.mask = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 
-    def states(self, inputs: np.ndarray, kept: dict | None = None) -> np.ndarray:
-        w = self.weights
-        x = w["token"][inputs] + w["place"]
-        q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
-        share = q @ k.transpose(0, 2, 1)
-        share /= np.float32(WIDTH**0.5)
-        share += self.mask
-        share -= share.max(axis=2, keepdims=True)
-        np.exp(share, out=share)
-        share /= share.sum(axis=2, keepdims=True)
-        if kept is not None:
-            kept |= {"x": x, "q": q, "k": k, "v": v, "share": share}
-        return x + share @ v
-
-    def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
-        """Natural logarithms for the scored places, in order."""
-        logits = self.states(inputs)[scored] @ self.weights["out"] + self.weights["bias"]
-        logits -= logits.max(axis=1, keepdims=True)
-        chosen = logits[np.arange(len(logits)), targets[scored]]
-        return chosen - np.log(np.exp(logits).sum(axis=1))
-
-    def gradients(self, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> dict[str, np.ndarray]:
-        w, kept = self.weights, {}
-        states = self.states(inputs, kept)
-        logits = states @ w["out"] + w["bias"]
-        error = np.exp(logits - logits.max(axis=2, keepdims=True))
-        error /= error.sum(axis=2, keepdims=True)
-        error[np.arange(len(inputs))[:, None], np.arange(WINDOW), targets] -= 1
-        error *= scored[..., None] / np.float32(max(1, scored.sum()))
-        x, q, k, v, share = (kept[n] for n in ("x", "q", "k", "v", "share"))
-        over = lambda a, b: np.einsum("bti,btj->ij", a, b, optimize=True)
-        to_states = error @ w["out"].T
-        to_share = to_states @ v.transpose(0, 2, 1)
-        to_score = share * (to_share - (share * to_share).sum(axis=2, keepdims=True)) / np.float32(WIDTH**0.5)
-        to_q, to_k, to_v = to_score @ k, to_score.transpose(0, 2, 1) @ q, share.transpose(0, 2, 1) @ to_states
-        to_x = to_states + to_q @ w["query"].T + to_k @ w["key"].T + to_v @ w["value"].T
-        token = np.zeros_like(w["token"])
-        np.add.at(token, inputs, to_x)
-        return {
-            "token": token, "place": to_x.sum(axis=0), "query": over(x, to_q), "key": over(x, to_k), "value": over(x, to_v),
-            "out": over(states, error), "bias": error.sum(axis=(0, 1)),
-        }
-
-    def fit(self, slices_: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], passes: float, batch: int = 256, rate: float = 0.01) -> int:
-        """Learn from every window of all slices, ``passes`` times or once at least. Returns their number."""
-        random = np.random.default_rng(4)
-        mean, square = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
-        step = seen = 0
-        for inputs, targets, scored in slices_:
-            seen += len(inputs)
-            for _ in range(max(1, int(np.ceil(passes)))):
-                order = random.permutation(len(inputs))
-                for k in range(0, len(order), batch):
-                    own, step = order[k : k + batch], step + 1
-                    for name, g in self.gradients(inputs[own], targets[own], scored[own]).items():
-                        mean[name] += 0.1 * (g - mean[name])
-                        square[name] += 0.01 * (g * g - square[name])
-                        self.weights[name] -= (rate * mean[name] / (1 - 0.9**step) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
-        return seen
-
-
-def learn_context(texts: DataFrame, known: np.ndarray, total: int) -> AttentionModel:
-    """An attention model of all ``texts``, which have ``total`` tokens."""
-    model = AttentionModel()
-    # Few texts are gone through more often, up to the least number of steps.
-    passes = min(LEAST_STEPS, LEAST_STEPS * 256 * STRIDE / max(1, total))
-    for number in range(1, ROUNDS + 1):
-
-        def learnt(batches: Iterator[pa.RecordBatch], start: AttentionModel = model, rate: float = 0.01 / number) -> Iterator[pa.RecordBatch]:
-            def windows() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-                for rows in slices(batches):
-                    tokens = Tokens(rows.column("text"))
-                    inputs, targets, position = context_windows(tokens.endings(known), tokens.first)
-                    yield inputs, targets, position >= 0
-
-            own = AttentionModel()
-            own.weights = {k: w.copy() for k, w in start.weights.items()}
-            if seen := own.fit(windows(), passes, rate=rate):
-                flat = np.concatenate([w.ravel() for w in own.weights.values()])
-                yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([flat.tobytes()], pa.binary())], ["seen", "weights"])
-
-        found = texts.where("text != ''").mapInArrow(learnt, "seen long, weights binary").collect()
-        if not found:
-            break
-        flat = np.average([np.frombuffer(r["weights"], np.float32) for r in found], axis=0, weights=[r["seen"] for r in found])
-        average, at = AttentionModel(), 0
-        for k, w in average.weights.items():
-            average.weights[k], at = flat[at : at + w.size].reshape(w.shape).astype(np.float32), at + w.size
-        model = average
+    def run(self, tokens: Tokens, stride: int = STRIDE, sums: dict[str, np.ndarray] | None = None) -> np.ndarray:
+        """Natural logarithms of the probability of every token's last subword. Adds gradients to ``sums``."""
+        w, scale = self.weights, np.float32(WIDTH**-0.5)
+        vectors = np.add.reduceat(w["token"][tokens.ids], tokens.starts)
+        to_vectors = np.zeros(vectors.shape)
+        targets, found = tokens.last[tokens.word], np.zeros(len(tokens.word))
+        for before, scored, at in context_windows(tokens.word, tokens.first, stride):
+            x = vectors[before] + w["place"]
+            q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
+            share = q @ k.transpose(0, 2, 1)
+            share *= scale
+            share += self.mask
+            share -= share.max(axis=2, keepdims=True)
+            np.exp(share, out=share)
+            share /= share.sum(axis=2, keepdims=True)
+            states = (x + share @ v)[scored]
+            group, member = np.divmod(targets[at], SIDE)
+            logs, error = _choose(states, w["group"], self.group_prior, group)
+            if sums is not None:
+                sums["group"] += states.T @ error
+                to_states = error @ w["group"].T
+            order = np.argsort(group, kind="stable")
+            cuts = np.searchsorted(group[order], np.arange(SIDE + 1))
+            for g in np.flatnonzero(np.diff(cuts)).tolist():
+                own = order[cuts[g] : cuts[g + 1]]
+                more, error = _choose(states[own], w["member"][g], self.member_prior[g], member[own])
+                logs[own] += more
+                if sums is not None:
+                    sums["member"][g] += states[own].T @ error
+                    to_states[own] += error @ w["member"][g].T
+            found[at] = logs
+            if sums is None:
+                continue
+            to_mixed = np.zeros_like(x)
+            to_mixed[scored] = to_states
+            to_share = to_mixed @ v.transpose(0, 2, 1)
+            to_share -= np.einsum("bij,bij->bi", share, to_share)[..., None]
+            to_share *= share
+            to_share *= scale
+            parts = {"query": to_share @ k, "key": to_share.transpose(0, 2, 1) @ q, "value": share.transpose(0, 2, 1) @ to_mixed}
+            for name, part in parts.items():
+                sums[name] += x.reshape(-1, WIDTH).T @ part.reshape(-1, WIDTH)
+                to_mixed += part @ w[name].T
+            sums["place"] += to_mixed.sum(axis=0)
+            add_rows(to_vectors, before.ravel(), to_mixed.reshape(-1, WIDTH))
+        if sums is not None:
+            add_rows(sums["token"], tokens.ids, np.repeat(to_vectors, np.diff(np.r_[tokens.starts, len(tokens.ids)]), axis=0))
+        return found
+
+
+def add_rows(sums: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+    """Add each row to the row of ``sums`` that ``at`` names, repeated ones too."""
+    for k in range(sums.shape[1]):
+        sums[:, k] += np.bincount(at, rows[:, k], minlength=len(sums))
+
+
+def learn_context(texts: DataFrame, mass: np.ndarray, ranks: str) -> AttentionModel:
+    """An attention model of all ``texts`` (columns ``step`` and ``text``), learnt in ``STEPS`` steps with Adam."""
+    model = AttentionModel(mass)
+    shapes = {name: w.shape for name, w in model.weights.items()}
+    mean, square = ({name: np.zeros(shape) for name, shape in shapes.items()} for _ in range(2))
+    cuts = np.cumsum([w.size for w in model.weights.values()])
+
+    def gradients(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        speller, seen, sums = Speller(ranks), 0, {name: np.zeros(shape) for name, shape in shapes.items()}
+        for rows in slices(batches):
+            tokens = Tokens(rows.column("text"), speller)
+            seen += len(model.run(tokens, WINDOW, sums))
+        if seen:
+            flat = np.concatenate([*(s.ravel() for s in sums.values()), [seen]])
+            yield pa.RecordBatch.from_arrays([pa.array([flat.tobytes()], pa.binary())], ["sums"])
+
+    def add(total: np.ndarray | None, more) -> np.ndarray | None:
+        more = np.frombuffer(more["sums"]) if hasattr(more, "sums") else more
+        return more if total is None else total if more is None else total + more
+
+    taken = 0
+    for step in range(STEPS):
+        # The tasks' gradients are added up on the executors, in a tree.
+        total = texts.where(F.col("step") == step).select("text").mapInArrow(gradients, "sums binary").rdd.treeAggregate(None, add, add)
+        if total is None:
+            continue
+        taken += 1
+        for name, part in zip(shapes, np.split(total[:-1], cuts[:-1])):
+            gradient = part.reshape(shapes[name]) / total[-1]
+            mean[name] += 0.1 * (gradient - mean[name])
+            square[name] += 0.02 * (gradient**2 - square[name])
+            change = mean[name] / (1 - 0.9**taken) / (np.sqrt(square[name] / (1 - 0.98**taken)) + 1e-8)
+            model.weights[name] = (model.weights[name] - RATE * (1 - 0.8 * step / STEPS) * change).astype(np.float32)
     return model
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """``word`` (hash), ``code`` (ending) and ``n`` of every distinct token of the ``text`` column."""
+def count_words(texts: DataFrame, ranks: str) -> DataFrame:
+    """``word`` (hash), ``last`` (its last subword) and ``n`` of every distinct token of the ``text`` column."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def gathered(parts: list[pd.DataFrame]) -> pd.DataFrame:
-            return pd.concat(parts).groupby("word", sort=False).agg({"code": "first", "n": "sum"}).reset_index()
+            return pd.concat(parts).groupby("word", sort=False).agg({"last": "first", "n": "sum"}).reset_index()
 
-        parts, size = [], 0
+        speller, parts, size = Speller(ranks), [], 0
         for rows in slices(batches):
-            tokens = Tokens(rows.column("text"))
-            index, words = pd.factorize(tokens.hashes)
-            codes = np.empty(len(words), np.int64)
-            codes[index] = tokens.codes
-            parts.append(pd.DataFrame({"word": signed(words), "code": codes, "n": np.bincount(index, minlength=len(words))}))
-            size += len(words)
+            tokens = Tokens(rows.column("text"), speller)
+            parts.append(pd.DataFrame({"word": signed(tokens.distinct), "last": tokens.last, "n": np.bincount(tokens.word)}))
+            size += len(tokens.distinct)
             if size > GATHERED_WORDS:
                 parts = [gathered(parts)]
                 size = len(parts[0])
@@ -205,31 +274,28 @@ def count_words(texts: DataFrame) -> DataFrame:
         if parts:
             yield pa.RecordBatch.from_pandas(gathered(parts), preserve_index=False)
 
-    return texts.mapInArrow(counted, "word long, code long, n long").groupBy("word").agg(F.first("code").alias("code"), F.sum("n").alias("n"))
+    return texts.mapInArrow(counted, "word long, last long, n long").groupBy("word").agg(F.first("last").alias("last"), F.sum("n").alias("n"))
 
 
-def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, ranks: str, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """Log10 probabilities of every text, with the word counts behind them.
 
     Words are runs without ASCII white space, with A to Z in lower case; the end of a text counts as a
     token, so a null or empty text has one. ``base_score`` is the sum of log10((c + 1) / (N + V + 1)) over
     the tokens, ``score`` that of the model above. Repeated rows and ids stay apart; other columns of
-    ``docs`` are ignored. Without training texts every count is 0. Returns id, ``n_tokens``, ``n_known``,
-    ``train_tokens``, ``base_score``, ``score``.
+    ``docs`` are ignored. Without training texts every count is 0. ``ranks`` is the path of a byte-level
+    rank file that every executor can read. Returns id, ``n_tokens``, ``n_known``, ``train_tokens``,
+    ``base_score``, ``score``.
     """
-    texts = training.select(F.col(text).alias("text"))
-    counts = materialize(count_words(texts))
-    frequent = counts.where("code >= 0").groupBy("code").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "code").limit(ENDINGS - 2)
-    known = np.sort(np.array([r["code"] for r in frequent.collect()], np.int64))
-    model = learn_context(texts, known, counts.agg(F.sum("n")).first()[0] or 0)
-
-    known_codes = F.array(*[F.lit(int(c)) for c in known]) if len(known) else F.array().cast("array<bigint>")
-    by_ending = counts.groupBy(F.when(F.col("code") < 0, 0).otherwise(F.coalesce(F.nullif(F.array_position(known_codes, F.col("code")), F.lit(0)) + 1, F.lit(1))).alias("ending")).agg(
-        F.sum("n").alias("n"), F.count(F.lit(1)).alias("v"))
-    mass, total, distinct = np.ones(ENDINGS), 0, 0
-    for row in by_ending.collect():
-        mass[row["ending"]] += row["n"] + row["v"]
+    step = F.pmod(F.xxhash64(F.col(id_col), F.col(text)), F.lit(STEPS)).cast("int")
+    # Sorted by step, so that a step reads little more than its own texts.
+    texts = materialize(training.select(step.alias("step"), F.col(text).alias("text")).sortWithinPartitions("step"))
+    counts = materialize(count_words(texts.select("text"), ranks))
+    mass, total, distinct = np.ones(SUBWORDS), 0, 0
+    for row in counts.groupBy("last").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).collect():
+        mass[row["last"]] += row["n"] + row["v"]
         total, distinct = total + row["n"], distinct + row["v"]
+    model = learn_context(texts, mass, ranks)
     # The smallest count that no more than COMMON_WORDS words reach.
     least, reached = None, 0
     for row in counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("n")).limit(COMMON_WORDS).collect():
@@ -245,16 +311,11 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row for each text, and one for each of its words that isn't common, with the number of times."""
+        speller = Speller(ranks)
         for rows in slices(batches):
-            tokens = Tokens(rows.column("text"))
-            endings, hashes = tokens.endings(known), signed(tokens.hashes)
-            inputs, targets, position = context_windows(endings, tokens.first)
-            ratio = np.zeros(len(hashes))
-            for k in range(0, len(inputs), 4096):
-                own = position[k : k + 4096]
-                ratio[own[own >= 0]] = model.log_probabilities(inputs[k : k + 4096], targets[k : k + 4096], own >= 0)
-            ratio = ratio / np.log(10) - log_mass[endings]
-            index, distinct_words = pd.factorize(hashes)
+            tokens = Tokens(rows.column("text"), speller)
+            index, distinct_words = tokens.word, signed(tokens.distinct)
+            ratio = model.run(tokens) / np.log(10) - log_mass[tokens.last][index]
             at = np.minimum(np.searchsorted(words, distinct_words), max(0, len(words) - 1))
             is_common = words[at] == distinct_words if len(words) else np.zeros(len(distinct_words), bool)
             log = np.where(is_common, logs[at], 0)[index] if len(words) else np.zeros(len(index))
@@ -272,7 +333,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
                 owner = np.repeat(row, np.diff(tokens.first))[rare]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(owner), pa.nulls(len(rare), rows.column("id").type), pa.array(hashes[rare]),
+                        pa.array(owner), pa.nulls(len(rare), rows.column("id").type), pa.array(distinct_words[index[rare]]),
                         *[pa.nulls(len(rare), t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64())],
                     ],
                     names,
@@ -303,6 +364,7 @@ def held_out(id_col: str = "doc_id"):
 def language_model_scores(spark, tables: str) -> DataFrame:
     """The log10 probability of every text in ``documents``, learnt without the held-out seventh."""
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
-    scores = score_texts(docs, docs.where(~held_out()))
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    scores = score_texts(docs, docs.where(~held_out()), ranks)
     return scores.withColumn("held_out", held_out()).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
