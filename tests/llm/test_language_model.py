@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from wordloom.llm.language_model import SUBWORDS, WINDOW, AttentionModel, Speller, Tokens, context_windows, small_vocabulary
+from wordloom.llm.byte_bpe import read_ranks
+from wordloom.llm.language_model import SUBWORDS, WINDOW, AttentionModel, Speller, Tokens, context_windows
 
 RANKS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_multi_50k.tiktoken")
 TEXTS = [None, "", " \n", "one", "Größe 東京 one", " ".join(f"w{k % 13}" for k in range(90)), "x" * 3000]
@@ -30,7 +31,7 @@ def gradients(model: AttentionModel, texts: list[str | None]) -> dict[str, np.nd
 
 def test_every_word_is_spelled_completely():
     tokens = Tokens(pa.array(TEXTS), Speller(RANKS))
-    pieces = small_vocabulary(RANKS).tokens
+    pieces = read_ranks(RANKS, SUBWORDS).tokens
     spelled = [b"".join(pieces[k] for k in own) for own in np.split(tokens.ids, tokens.starts[1:])]
     expected = [[*(b" " + w.encode() for w in (text or "").lower().split()), b"\n"] for text in TEXTS]
     assert [spelled[k] for k in tokens.word] == [word for text in expected for word in text]

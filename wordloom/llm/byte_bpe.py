@@ -257,10 +257,13 @@ class Vocabulary:
 
 
 @functools.cache
-def read_ranks(path: str) -> Vocabulary:
-    """A rank file: any two neighbours whose bytes together are a token merge, the lowest rank first."""
+def read_ranks(path: str, size: int | None = None) -> Vocabulary:
+    """A rank file: any two neighbours whose bytes together are a token merge, the lowest rank first.
+
+    With ``size``, only the ids below it. Each merges from earlier ones, so they are a vocabulary too.
+    """
     with open(path, "rb") as lines:
-        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines) if size is None or int(b) < size}
     tokens = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         tokens[rank] = token

@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -28,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.llm.arrays import LOWER, signed, slices, text_bytes, word_hashes, word_spans
-from wordloom.llm.byte_bpe import Vocabulary, read_ranks
+from wordloom.llm.byte_bpe import read_ranks
 from wordloom.session import materialize
 
 # The most words whose counts every task holds, at 16 bytes each.
@@ -37,8 +36,11 @@ COMMON_WORDS = 400_000
 # Steps in which the attention model goes through all training texts, and its learning rate in the first.
 STEPS, RATE = 64, 0.03
 
-# Distinct words that a task gathers before it hands on their counts, or whose spelling it remembers.
-GATHERED_WORDS = 1_000_000
+# Distinct words that a task gathers before it hands on their counts, and those whose spelling it remembers.
+GATHERED_WORDS, SPELLED_WORDS = 1_000_000, 300_000
+
+# Bytes of text that a task looks at together.
+TOGETHER = 2 << 20
 
 # Subword ids in use: ``SIDE`` groups of ``SIDE``. Predicting the group and then the id in it takes two short sums.
 SIDE = 32
@@ -53,19 +55,11 @@ BATCH = 1024
 END = np.uint64(0x9E3779B97F4A7C15)
 
 
-@cache
-def small_vocabulary(ranks: str) -> Vocabulary:
-    """The first ``SUBWORDS`` ids of a rank file. Each merges from earlier ones, so they are a vocabulary too."""
-    whole = read_ranks(ranks)
-    pairs = [(pair >> 32, pair & 0xFFFFFFFF, order, merged) for pair, (order, merged) in whole.by_pair.items() if merged < SUBWORDS]
-    return Vocabulary.build(whole.tokens[:SUBWORDS], whole.single.tolist(), pairs)
-
-
 class Speller:
     """Subword ids of words, remembered from one slice of texts to the next."""
 
     def __init__(self, ranks: str):
-        self.vocabulary = small_vocabulary(ranks)
+        self.vocabulary = read_ranks(ranks, SUBWORDS)
         self._forget()
 
     def _forget(self) -> None:
@@ -74,7 +68,7 @@ class Speller:
 
     def spell(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of distinct words in a row, and the place of each word's first id."""
-        if len(self.known) > GATHERED_WORDS:
+        if len(self.known) > SPELLED_WORDS:
             self._forget()
         keys = hashes.tolist()
         new = [k for k, key in enumerate(keys) if key not in self.known]
@@ -165,7 +159,7 @@ class AttentionModel:
         """Natural logarithms of the probability of every token's last subword. Adds gradients to ``sums``."""
         w, scale = self.weights, np.float32(WIDTH**-0.5)
         vectors = np.add.reduceat(w["token"][tokens.ids], tokens.starts)
-        to_vectors = np.zeros(vectors.shape)
+        to_vectors = None if sums is None else np.zeros(vectors.shape)
         targets, found = tokens.last[tokens.word], np.zeros(len(tokens.word))
         for before, scored, at in context_windows(tokens.word, tokens.first, stride):
             x = vectors[before] + w["place"]
@@ -226,7 +220,7 @@ def learn_context(texts: DataFrame, mass: np.ndarray, ranks: str) -> AttentionMo
 
     def gradients(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         speller, seen, sums = Speller(ranks), 0, {name: np.zeros(shape) for name, shape in shapes.items()}
-        for rows in slices(batches):
+        for rows in slices(batches, size=TOGETHER):
             tokens = Tokens(rows.column("text"), speller)
             seen += len(model.run(tokens, WINDOW, sums))
         if seen:
@@ -261,7 +255,7 @@ def count_words(texts: DataFrame, ranks: str) -> DataFrame:
             return pd.concat(parts).groupby("word", sort=False).agg({"last": "first", "n": "sum"}).reset_index()
 
         speller, parts, size = Speller(ranks), [], 0
-        for rows in slices(batches):
+        for rows in slices(batches, size=TOGETHER):
             tokens = Tokens(rows.column("text"), speller)
             parts.append(pd.DataFrame({"word": signed(tokens.distinct), "last": tokens.last, "n": np.bincount(tokens.word)}))
             size += len(tokens.distinct)
@@ -312,7 +306,7 @@ def score_texts(docs: DataFrame, training: DataFrame, ranks: str, id_col: str =
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row for each text, and one for each of its words that isn't common, with the number of times."""
         speller = Speller(ranks)
-        for rows in slices(batches):
+        for rows in slices(batches, size=TOGETHER):
             tokens = Tokens(rows.column("text"), speller)
             index, distinct_words = tokens.word, signed(tokens.distinct)
             ratio = model.run(tokens) / np.log(10) - log_mass[tokens.last][index]
