@@ -151,6 +151,25 @@ def test_predictions_equal_the_best_of_all_classes(spark, smoothing, keys):
     assert len(got) == 680
 
 
+def test_scores_do_not_depend_on_the_size_of_blocks(spark, monkeypatch):
+    rng = random.Random(6)
+    rows = [(i % 90, f"c{i % 7}", [f"w{int(rng.expovariate(0.05))}" for _ in range(rng.choice([0, 3, 30]))]) for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, label string, terms array<string>")
+    model = nb.fit(docs)
+
+    def found():
+        every = {(r.doc_id, r.label, r.candidate): r.score for r in nb.score_documents(model, docs).collect()}
+        best = {(r.doc_id, r.label): (r.predicted, r.score) for r in nb.predict(model, docs).collect()}
+        return every, best
+
+    whole = found()
+    # Some ids come twice, under two labels.
+    assert len(whole[0]) == 700 and len(whole[1]) == 100
+    monkeypatch.setattr(nb, "BLOCK_WORK", 100)
+    monkeypatch.setattr(nb, "CHUNK_WORK", 20)
+    assert found() == whole
+
+
 def test_undefined_metrics_are_null(spark):
     preds = spark.createDataFrame([("a", "b"), ("b", "b")], "label string, predicted string")
     m = M.evaluate(preds).collect()[0]

@@ -52,6 +52,16 @@ def test_scoring_follows_the_size_of_the_model(spark, sf0001, monkeypatch, limit
             assert "HashedRelationBroadcastMode" not in plan
 
 
+@pytest.mark.parametrize("limit", [joins.BROADCAST_BYTES, -1])
+def test_terms_and_scores_of_single_documents_are_not_shuffled(spark, sf0001, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    docs = split_documents(spark, sf0001)
+    model = nb.fit(docs.where("split = 'train'"))
+    for scored in (nb.score_documents(model, docs.where("split = 'test'")), nb.predict(model, docs.where("split = 'test'"))):
+        # Whole documents move by block; nothing is joined or summed per document.
+        assert not re.search(r"(Join|Aggregate|Exchange)[^\n]*doc_id#", _plan(scored))
+
+
 def test_totals_meet_term_counts_where_they_are(spark, sf0001):
     model = nb.fit(split_documents(spark, sf0001).where("split = 'train'"))
     plan = _plan(nb.term_likelihoods(model))
