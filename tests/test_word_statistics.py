@@ -10,7 +10,7 @@ import pytest
 
 from test_feed_state import current
 from test_operators import _normalized_words
-from wordloom.operators.words import weekly_trends, word_pairs
+from wordloom.operators.words import normalized_word_count, weekly_trends, word_pairs
 from wordloom.plans.feed import weekly_word_trends
 from wordloom.plans.words import word_pair_associations
 
@@ -69,3 +69,13 @@ def test_trends_over_gaps(spark):
     # Made-up texts: a Sunday and a Monday, a week without words, one without texts.
     rows = [("a b", time(0, 23)), ("A c\nc", time(1, 0)), (None, time(9)), ("", time(9)), ("a", time(23)), ("d a", time(30))]
     check_trends(weekly_trends(spark.createDataFrame(rows, "text string, at timestamp_ntz"), "text", "at"), rows)
+
+
+def test_words_are_counted_before_python_sees_them(spark):
+    # Made-up text: one word in composed and decomposed form, set off by different white space.
+    rows = [("a", "Café, café CAFÉ"), ("a", "tea"), ("b", "café — tea　tea"), ("b", None)]
+    texts = spark.createDataFrame(rows, "shelf string, text string")
+    found = normalized_word_count(texts, "text", ("shelf",))
+    assert {tuple(r) for r in found.collect()} == {("a", "café", 3), ("a", "tea", 1), ("b", "café", 1), ("b", "tea", 2)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [shelf" in plan.split("ArrowEvalPython")[1]

@@ -63,16 +63,18 @@ _WHITE_SPACE = r"[\p{IsWhite_Space}]+"
 _EDGE_PUNCTUATION = r"^\p{P}+|\p{P}+$"
 
 
-def normalized_word_count(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Word counts where case, Unicode form, surrounding punctuation and spacing do not matter.
+def normalized_word_count(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Word counts where case, Unicode form, surrounding punctuation and spacing do not matter: (keep columns, word, n).
 
     Lines are put in NFC form, split at runs of white space, stripped of leading and trailing
     punctuation and lower-cased; empty pieces are dropped. Inner punctuation (x-ray, it's) stays.
-    Only the NFC step runs in Python (Arrow batches); splitting and counting stay in the JVM.
+    Only the NFC step runs in Python. White space never composes with a letter, so that step comes after
+    counting: Python gets each spelling once and never whole texts.
     """
-    words = lines.select(F.explode(F.split(nfc(F.col(line_col)), _WHITE_SPACE, -1)).alias("w"))
-    cleaned = words.select(F.lower(F.regexp_replace("w", _EDGE_PUNCTUATION, "")).alias("word"))
-    return cleaned.where(F.col("word") != "").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    pieces = lines.select(*keep, F.explode(F.split(line_col, _WHITE_SPACE, -1)).alias("piece"))
+    counted = pieces.groupBy(*keep, "piece").agg(F.count(F.lit(1)).alias("n"))
+    word = F.lower(F.regexp_replace(nfc(F.col("piece")), _EDGE_PUNCTUATION, ""))
+    return counted.select(*keep, word.alias("word"), "n").where(F.col("word") != "").groupBy(*keep, "word").agg(F.sum("n").alias("n"))
 
 
 def normalized_words(texts: DataFrame, text_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -112,8 +114,8 @@ def weekly_trends(texts: DataFrame, text_col: str, time_col: str) -> DataFrame:
     ``growth`` compares a word's share of all words with its share then, and is null for new words.
     """
     day = F.to_date(time_col)
-    words = normalized_words(texts.withColumn("_week", F.date_sub(day, F.weekday(day))), text_col, ("_week",))
-    counts = words.select(F.col("_week").alias("week"), F.explode("words").alias("word")).groupBy("week", "word").agg(F.count(F.lit(1)).alias("n"))
+    dated = texts.select(F.date_sub(day, F.weekday(day)).alias("week"), F.col(text_col).alias("text"))
+    counts = normalized_word_count(dated, "text", ("week",))
 
     def with_previous(rows: DataFrame, *keys: str) -> DataFrame:
         """Each row's count for its own week and, as the previous one, for the next."""
