@@ -65,6 +65,12 @@ def test_documents_and_terms_of_folders(spark, root):
     assert sorted(r.term for r in read_terms(spark, folder).collect()) == ["deep", "x", "y"]
 
 
+@pytest.mark.parametrize("read", [read_corpus_files])
+def test_files_are_listed_by_tasks(spark, root, read):
+    # A scan that the driver has listed names its files.
+    assert not any("/.files/" in name for name in read(spark, root).inputFiles())
+
+
 def test_lines_equal_whole_file_decoding(spark, root):
     expected = []
     for name, content in FILES.items():
