@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from wordloom.sources import text_files
 from wordloom.sources.corpus import list_corpus, read_corpus, read_corpus_files, read_terms
 from wordloom.sources.folders import exact_path
 from wordloom.sources.text_files import read_lines
@@ -65,13 +66,15 @@ def test_documents_and_terms_of_folders(spark, root):
     assert sorted(r.term for r in read_terms(spark, folder).collect()) == ["deep", "x", "y"]
 
 
-@pytest.mark.parametrize("read", [read_corpus_files])
+@pytest.mark.parametrize("read", [read_corpus_files, read_lines])
 def test_files_are_listed_by_tasks(spark, root, read):
     # A scan that the driver has listed names its files.
     assert not any("/.files/" in name for name in read(spark, root).inputFiles())
 
 
-def test_lines_equal_whole_file_decoding(spark, root):
+@pytest.mark.parametrize("whole", [0, 12, 1 << 20])
+def test_lines_equal_whole_file_decoding(spark, root, monkeypatch, whole):
+    monkeypatch.setattr(text_files, "WHOLE_BYTES", whole)
     expected = []
     for name, content in FILES.items():
         if visible(name):
