@@ -285,3 +285,21 @@ def test_normalized_word_count_odd_lines(spark):
     rows = [("Café, café!",), (" CAFÉ x-ray  it's",), ("...",)]
     got = {r.word: r.n for r in W.normalized_word_count(spark.createDataFrame(rows, "line string")).collect()}
     assert got == {"café": 3, "x-ray": 1, "it's": 1}
+
+
+def test_documents_that_several_models_score_move_once(spark):
+    rng = random.Random(8)
+    rows = [(i, f"c{i % 5}", [f"w{int(rng.expovariate(0.1))}" for _ in range(rng.choice([0, 4, 25]))]) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, label string, terms array<string>")
+    model = nb.fit_subsets(docs, "third", {k: F.col("doc_id") % 3 != k for k in range(3)})
+    for k in range(3):
+        own = nb.fit(docs.where(F.col("doc_id") % 3 != k))
+        for name in ("class_counts", "term_counts"):
+            found = getattr(model, name).where(F.col("third") == k).drop("third")
+            assert sorted(map(tuple, found.collect())) == sorted(map(tuple, getattr(own, name).collect()))
+
+    each = docs.withColumn("third", F.explode(F.sequence(F.lit(0), F.lit(2)))).where("doc_id % 4 != third")
+    lists = docs.withColumn("models", F.expr("transform(filter(sequence(0, 2), k -> doc_id % 4 != k), k -> named_struct('third', k))"))
+    found = nb.predict(model, lists, models_col="models")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, nb.predict(model, each).collect()))
+    assert found.count() == each.count() == 135
