@@ -14,6 +14,7 @@ from wordloom.operators import metrics as M
 from wordloom.operators import naive_bayes as nb
 from wordloom.operators import words as W
 from wordloom.operators.documents import assign_split, top_k_per_group
+from wordloom.plans import classification
 from wordloom.sources.corpus import documents_with_terms, read_corpus_files
 from wordloom.sources.sinks import load_model, save_model, write_counts
 from wordloom.sources.stored import parse_model_lines, parse_prediction_lines
@@ -303,3 +304,18 @@ def test_documents_that_several_models_score_move_once(spark):
     found = nb.predict(model, lists, models_col="models")
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, nb.predict(model, each).collect()))
     assert found.count() == each.count() == 135
+
+
+def test_experiments_with_many_models_do_not_copy_documents(spark, out_dir, monkeypatch):
+    rows = [(f"/corpora/x/region/C{i % 3}/{i}.txt", i, f"a{i % 5}\nb{i % 3}\n".encode()) for i in range(40)]
+    spark.createDataFrame(rows, "path string, length long, content binary").withColumn("modified", F.current_timestamp()).write.parquet(f"{out_dir}/corpus_files.parquet")
+    scored, predict = [], nb.predict
+
+    def counted(model, docs, **options):
+        scored.append(docs.count())
+        return predict(model, docs, **options)
+
+    monkeypatch.setattr(nb, "predict", counted)
+    for job in (classification.split_seed_stability, classification.mode_comparison, classification.cross_validation_accuracy, classification.learning_curve):
+        job(spark, out_dir)
+    assert len(scored) == 5 and max(scored) <= 40
