@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import re
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
+from wordloom.llm import jaccard
 from wordloom.operators import joins
 from wordloom.operators import naive_bayes as nb
 from wordloom.plans import classification as C
 from wordloom.plans import corpus as K
 from wordloom.plans import words as W
 from wordloom.plans.common import split_documents
+from wordloom.session import materialize
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -66,3 +70,30 @@ def test_totals_meet_term_counts_where_they_are(spark, sf0001):
     model = nb.fit(split_documents(spark, sf0001).where("split = 'train'"))
     plan = _plan(nb.term_likelihoods(model))
     assert not re.search(r"hashpartitioning\(label#\d+, \d+\)", plan)
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    def shuffled() -> set[str]:
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in (files.apply(k).getName() for k in range(files.size())) if name.startswith("shuffle_")}
+
+    before = shuffled()
+    assert len(materialize(spark.range(1000).repartition(3, "id").groupBy((F.col("id") % 7).alias("k")).count()).collect()) == 7
+    deadline = time.time() + 20
+    while shuffled() - before and time.time() < deadline:
+        time.sleep(0.2)
+    assert not shuffled() - before
+
+
+def test_texts_without_similar_ones_are_not_shuffled(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(jaccard, "materialize", lambda df: plans.append(_plan(df)) or materialize(df))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        docs = spark.createDataFrame([(k, f"a b c d e {k // 2}") for k in range(8)], "doc_id long, text string")
+        assert jaccard.similar_documents(docs, 90, 3).select("component_id").distinct().count() == 4
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    search = [plan for plan in plans if "FlatMapGroupsInArrow" in plan]
+    assert search and all("BroadcastHashJoin" in plan for plan in search)

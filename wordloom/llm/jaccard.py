@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from wordloom.llm.arrays import LOWER, mix, sequence_hashes, signed, slices, text_bytes, word_hashes, word_spans
 from wordloom.llm.components import components
+from wordloom.operators.joins import join_by_size
 from wordloom.session import materialize
 
 # Elements of all sets that one task searches together.
@@ -192,8 +193,9 @@ def similar_documents(docs: DataFrame, percent: int, words: int, id_col: str = "
     stored = materialize(source.mapInArrow(sets, f"id {kind}, n_shingles long, node long, parts array<long>"))
     # Similar sets may agree in a single part, so one in common is enough to be compared.
     parts = stored.select(F.explode("parts").alias("part"), "node")
-    shared = parts.groupBy("part").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last").select("part", "hub")
-    groups = components(parts.join(shared, "part").where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    shared = materialize(parts.groupBy("part").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last").select("part", "hub"))
+    # Few parts are shared and few texts are in groups, so mostly the rest needn't move to be passed over.
+    groups = components(join_by_size(parts, shared, ["part"], row_bytes=80).where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")))
 
     # One document stands for each set in a group; sets of small groups are searched together.
     nodes = stored.groupBy("node").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n")).join(groups, "node")
@@ -207,7 +209,7 @@ def similar_documents(docs: DataFrame, percent: int, words: int, id_col: str = "
     placed = nodes.join(blocks, "root").select(
         "node", "id", F.when(F.col("blocks") == 1, bins).otherwise(F.col("root")).alias("bin"), (F.col("blocks") > 1).alias("large"), F.explode(others).alias("pair"))
     ids = nodes.select(F.col("id").alias("chosen"), F.col("node").alias("wanted"))
-    texts = source.join(ids, F.col("id").eqNullSafe(F.col("chosen"))).select("wanted", "text")
+    texts = join_by_size(source, ids, F.col("id").eqNullSafe(F.col("chosen"))).select("wanted", "text")
 
     def elements_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
