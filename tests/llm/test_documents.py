@@ -293,3 +293,9 @@ def test_occurrences_of_passages(window):
         before += len(words)
     assert set(zip(place.tolist(), passage.tolist(), inner.tolist())) == expected
     assert len(place) == len(expected) > 0
+
+
+def test_occurrences_in_columns():
+    """Passages and texts may come as columns; any ASCII white space separates words, other white space is part of them."""
+    passages, texts = pa.array(["a b b c"]), pa.array(["x a\vb b\r\nc", "a b b c", "", "a b b", "c"])
+    assert [found.tolist() for found in occurrences(passages, texts, 3)] == [[1], [0], [0]]

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordloom.llm.arrays import mix, sequence_hashes, signed, slices, text_bytes, word_hashes, word_spans
+from wordloom.llm.arrays import SEPARATORS, mix, sequence_hashes, signed, slices, text_bytes, word_hashes, word_spans
 from wordloom.session import materialize
 
 # Words in the runs that anchors are chosen from.
@@ -35,7 +35,8 @@ RUN = 8
 # Bytes of text in a shard. Its automaton has a few nodes for each word at most.
 SHARD_BYTES = 4 << 20
 
-WHITE_SPACE = str.maketrans("\t\n\v\f\r", "     ")
+# Bytes of texts with every white space as a space.
+SPACED = np.where(SEPARATORS, 0x20, np.arange(256)).astype(np.uint8)
 
 
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -74,14 +75,24 @@ class Texts:
     def kept_text(self, k: int, kept: np.ndarray) -> bytes:
         """The kept words of one text with a space between each two. ``kept`` is for all words of the text."""
         a, b = self.first[k], self.first[k + 1]
-        starts, sizes = self.starts[a:b][kept], (self.ends - self.starts)[a:b][kept]
+        starts, ends = self.starts[a:b][kept], self.ends[a:b][kept]
         if not len(starts):
             return b""
-        places = np.cumsum(sizes + 1) - sizes - 1
-        out = np.full(int(sizes.sum()) + len(sizes) - 1, 0x20, np.uint8)
-        inner = np.arange(int(sizes.sum())) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        out[np.repeat(places, sizes) + inner] = self.data[np.repeat(starts, sizes) + inner]
-        return out.tobytes()
+        # Each kept word goes with the white space right after it, which becomes the space before the next one.
+        begin, edges = starts[0], np.zeros(ends[-1] - starts[0] + 2, np.int8)
+        edges[starts - begin] += 1
+        edges[ends - begin + 1] -= 1
+        inside = np.cumsum(edges[:-2], dtype=np.int8).view(bool)
+        return SPACED[self.data[begin : ends[-1]][inside]].tobytes()
+
+
+def _word_numbers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A number for every word, the same for the same words only, and how many words each text has."""
+    data, offsets = text_bytes(texts)
+    starts, ends, first = word_spans(data, offsets)
+    bounds, letters = np.r_[0, np.cumsum(ends - starts)], data[~SEPARATORS[data]]
+    words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(letters)])
+    return words.dictionary_encode().indices.to_numpy().astype(np.int64), np.diff(first)
 
 
 def _groups(words: np.ndarray, size: int) -> np.ndarray:
@@ -92,7 +103,7 @@ def _groups(words: np.ndarray, size: int) -> np.ndarray:
     return groups
 
 
-def occurrences(passages: list[str], texts: list[str], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def occurrences(passages: pa.Array | list[str], texts: pa.Array | list[str], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every place where a text has ``window`` words in a row that a passage has too.
 
     Returns the places in the words of all texts together, and the passage and the word in it where the same
@@ -100,13 +111,10 @@ def occurrences(passages: list[str], texts: list[str], window: int) -> tuple[np.
     sequence of them, and a text has one such sequence for each place in a group that it can start from. Each
     group is written as three letters from alphabets of their own, so nodes have few children.
     """
-    split = [text.translate(WHITE_SPACE).split(" ") for text in (*passages, *texts)]
-    split = [[word for word in words if word] for words in split]
-    lengths = np.array([len(words) for words in split])
+    numbers, lengths = _word_numbers(pa.concat_arrays([pa.array(part, pa.large_string()) for part in (passages, texts)]))
     if lengths.sum() < window:
         return (np.zeros(0, np.int64),) * 3
     size = next(k for k in (5, 4, 3, 2, 1) if window % k == 0)
-    numbers, _ = pd.factorize(np.array([word for words in split for word in words], object))
     groups = _groups(numbers, size)
     base = ceil((int(groups.max()) + 1) ** (1 / 3)) + 1
     letters = np.stack([groups // base**2, groups // base % base + base, groups % base + 2 * base], 1).astype("<u4") + 1
@@ -229,7 +237,7 @@ def without_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", t
 
     def cut(texts: pa.Table, known: pa.Table) -> pa.Table:
         """The texts of a shard without the windows that an earlier place has."""
-        place, passage, inner = occurrences(known["passage"].to_pylist(), texts["text"].to_pylist(), window)
+        place, passage, inner = occurrences(*(column.combine_chunks().cast(pa.large_string()) for column in (known["passage"], texts["text"])), window)
         own = Texts(texts["text"].combine_chunks(), window)
         rows = {row: k for k, row in enumerate(zip(texts["id"].to_pylist(), texts["key"].to_pylist()))}
         origin = np.array([rows.get(row, -1) for row in zip(known["id"].to_pylist(), known["key"].to_pylist())], np.int64)
