@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import re
 import time
+from math import ceil
 
 import pytest
 from pyspark.sql import functions as F
 
 from wordloom.llm import jaccard
-from wordloom.operators import joins
+from wordloom.operators import documents, joins
 from wordloom.operators import naive_bayes as nb
 from wordloom.plans import classification as C
 from wordloom.plans import corpus as K
@@ -97,3 +98,11 @@ def test_texts_without_similar_ones_are_not_shuffled(spark, monkeypatch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     search = [plan for plan in plans if "FlatMapGroupsInArrow" in plan]
     assert search and all("BroadcastHashJoin" in plan for plan in search)
+
+
+def test_terms_are_counted_in_parts_of_bounded_size(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(documents, "COUNTED_BYTES", 2000)
+    size = K.corpus_files(spark, sf0001).agg(F.sum("length")).first()[0]
+    found = K.corpus_term_frequencies(spark, sf0001)
+    assert _plan(found).count("Exchange ") == 1
+    assert found.rdd.getNumPartitions() == ceil(size / 2000) > 8
