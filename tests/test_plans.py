@@ -106,3 +106,9 @@ def test_terms_are_counted_in_parts_of_bounded_size(spark, sf0001, monkeypatch):
     found = K.corpus_term_frequencies(spark, sf0001)
     assert _plan(found).count("Exchange ") == 1
     assert found.rdd.getNumPartitions() == ceil(size / 2000) > 8
+
+
+def test_document_frequency_counts_in_parts_of_bounded_size(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(documents, "COUNTED_BYTES", 2000)
+    size = K.corpus_files(spark, sf0001).agg(F.sum("length")).first()[0]
+    assert re.search(rf"hashpartitioning\(path#\d+, {ceil(size / 2000)}\)", _plan(K.document_frequency(spark, sf0001)))
